@@ -14,7 +14,7 @@ from carelake.functions.numbers import (
     round_half_up,
     safe_float,
 )
-from carelake.functions.references import clean_reference, subject_id
+from carelake.functions.references import checked_reference, clean_reference, subject_id
 from carelake.functions.text import (
     default_unknown,
     fix_encoding,
@@ -27,6 +27,7 @@ __all__ = [
     "abnormal_flag",
     "age_group",
     "birth_year",
+    "checked_reference",
     "clean_reference",
     "default_unknown",
     "first",

@@ -20,5 +20,9 @@ def clean_reference(reference: Column) -> Column:
     'http' (absolute URLs are not resolved), otherwise it is stripped. Forms such
     as 'urn:uuid:..', 'Group/7' and '12/_history/2' are kept.
     """
-    rest = F.replace(reference, F.lit("Patient/"), F.lit(""))
+    return checked_reference(F.replace(reference, F.lit("Patient/"), F.lit("")))
+
+
+def checked_reference(rest: Column) -> Column:
+    """The cleaning step on a reference whose 'Patient/' parts are already removed."""
     return F.when((rest != "") & ~rest.startswith("http"), strip(rest))

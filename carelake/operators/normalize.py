@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import (
     abnormal_flag,
-    clean_reference,
+    checked_reference,
     default_unknown,
     fix_encoding,
     lower_strip,
@@ -45,7 +45,7 @@ def normalize_observations(flat: DataFrame) -> DataFrame:
     high = safe_float(C("reference_high"))
     return flat.withColumns(
         {
-            "patient_id": clean_reference(C("patient_id")),
+            "patient_id": checked_reference(C("patient_id")),
             "display": fix_encoding(C("display")),
             "value": value,
             "reference_low": low,
@@ -61,7 +61,7 @@ def normalize_medications(flat: DataFrame) -> DataFrame:
     date normalized, dose coerced to DOUBLE."""
     return flat.withColumns(
         {
-            "patient_id": clean_reference(C("patient_id")),
+            "patient_id": checked_reference(C("patient_id")),
             "status": lower_strip(default_unknown(C("status"))),
             "medication_name": fix_encoding(C("medication_name")),
             "authored_on": normalize_date(C("authored_on")),
@@ -74,7 +74,7 @@ def normalize_encounters(flat: DataFrame) -> DataFrame:
     """Reference cleaned, status and class 'unknown' when NULL or '', period dates normalized."""
     return flat.withColumns(
         {
-            "patient_id": clean_reference(C("patient_id")),
+            "patient_id": checked_reference(C("patient_id")),
             "status": default_unknown(C("status"), empty_too=True),
             "class": default_unknown(C("class"), empty_too=True),
             "start": normalize_date(C("start")),

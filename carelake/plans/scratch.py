@@ -9,6 +9,7 @@ the same files and lineage can be cut against durable storage.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may work in a local folder; a cluster may not.
+        root = tempfile.mkdtemp(prefix="carelake-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "no shared working folder: set spark.checkpoint.dir or pass a folder explicitly"

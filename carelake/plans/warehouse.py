@@ -158,16 +158,15 @@ class Warehouse:
             {"loaded_at": F.lit(whole_seconds(run_ts)).cast("timestamp"), "load_id": F.lit(load_id)}
         )
         if with_lineage:
-            # Streamed micro-batches are small: persist once, write twice.
-            new = new.persist()
-            try:
-                count = self._write_rows(spec, new, load_id)
-                lineage = new.where(C(spec.key).isNotNull()).select(
-                    C(spec.key).alias("record_id"), C(order[0]).alias("record_seq"), "load_id"
-                )
-                self._overwrite_partition(lineage, self.lineage_path(spec.name))
-            finally:
-                new.unpersist()
+            # A micro-batch is small. Checkpoint it to the shared folder so both
+            # writes use the same rows; a cache would be invalidated by the first
+            # write, which changes the store the plan reads.
+            new = new.checkpoint(eager=True)
+            count = self._write_rows(spec, new, load_id)
+            lineage = new.where(C(spec.key).isNotNull()).select(
+                C(spec.key).alias("record_id"), C(order[0]).alias("record_seq"), "load_id"
+            )
+            self._overwrite_partition(lineage, self.lineage_path(spec.name))
             return count
         return self._write_rows(spec, new, load_id)
 
