@@ -30,7 +30,7 @@ from carelake.resources import ResourceSpec
 
 C = F.col
 RUNS = "pipeline_runs"
-LINEAGE_SCHEMA = T.StructType.fromDDL("record_id string, record_seq bigint, load_id bigint")
+LINEAGE_SCHEMA = "record_id string, record_seq bigint, load_id bigint"
 
 
 def whole_seconds(ts: dt.datetime) -> dt.datetime:

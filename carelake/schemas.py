@@ -8,6 +8,9 @@ coerced later by one explicit rule (a JSON number is read as its numeric text).
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
+
 from pyspark.sql import types as T
 
 # Fields of each supported resource type, as they land (numeric leaves as text).
@@ -51,7 +54,9 @@ ENCOUNTER_FIELDS = (
 LANDING_PREFIX = "record_seq bigint, landed_at timestamp, source_file string, "
 
 
+@lru_cache(maxsize=None)
 def _struct(ddl: str) -> T.StructType:
+    """Parse a DDL schema (needs an active Spark session; cached)."""
     return T.StructType.fromDDL(ddl)
 
 
@@ -60,6 +65,7 @@ def landing_schema(resource_fields: str) -> T.StructType:
     return _struct(LANDING_PREFIX + resource_fields)
 
 
+@lru_cache(maxsize=None)
 def union_resource_schema() -> T.StructType:
     """One struct holding the fields of all four types.
 
@@ -102,32 +108,52 @@ PIPELINE_RUNS = (
     "records_loaded bigint, status string"
 )
 
-STORE_TABLES: dict[str, T.StructType] = {
-    "patients": _struct(PATIENTS),
-    "observations": _struct(OBSERVATIONS),
-    "medications": _struct(MEDICATIONS),
-    "encounters": _struct(ENCOUNTERS),
-    "pipeline_runs": _struct(PIPELINE_RUNS),
+STORE_DDL = {
+    "patients": PATIENTS,
+    "observations": OBSERVATIONS,
+    "medications": MEDICATIONS,
+    "encounters": ENCOUNTERS,
+    "pipeline_runs": PIPELINE_RUNS,
 }
 
-# Search Bundle page body: entries keep their resource as a typed struct.
-BUNDLE_SCHEMA = T.StructType(
-    [
-        T.StructField("resourceType", T.StringType()),
-        T.StructField(
-            "link",
-            T.ArrayType(
-                T.StructType(
-                    [T.StructField("relation", T.StringType()), T.StructField("url", T.StringType())]
-                )
+
+class _StoreSchemas(Mapping):
+    """Store table schemas by name, parsed when first used."""
+
+    def __getitem__(self, name: str) -> T.StructType:
+        return _struct(STORE_DDL[name])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(STORE_DDL)
+
+    def __len__(self) -> int:
+        return len(STORE_DDL)
+
+
+STORE_TABLES: Mapping[str, T.StructType] = _StoreSchemas()
+
+
+@lru_cache(maxsize=None)
+def bundle_schema() -> T.StructType:
+    """Search Bundle page body: entries keep their resource as a typed struct."""
+    return T.StructType(
+        [
+            T.StructField("resourceType", T.StringType()),
+            T.StructField(
+                "link",
+                T.ArrayType(
+                    T.StructType(
+                        [T.StructField("relation", T.StringType()), T.StructField("url", T.StringType())]
+                    )
+                ),
             ),
-        ),
-        T.StructField(
-            "entry",
-            T.ArrayType(T.StructType([T.StructField("resource", union_resource_schema())])),
-        ),
-    ]
-)
+            T.StructField(
+                "entry",
+                T.ArrayType(T.StructType([T.StructField("resource", union_resource_schema())])),
+            ),
+        ]
+    )
+
 
 # Options that make Spark's JSON reader refuse what a strict JSON parser refuses.
 STRICT_JSON_OPTIONS = {

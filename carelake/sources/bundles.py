@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions import strip
-from carelake.schemas import BUNDLE_SCHEMA, STRICT_JSON_OPTIONS
+from carelake.schemas import STRICT_JSON_OPTIONS, bundle_schema
 
 C = F.col
 CORRUPT = "_corrupt_record"
@@ -36,7 +36,7 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with their parsed Bundle (``bundle``) and a bad-page reason (NULL if good)."""
-    bundle = parse_object(C("body"), BUNDLE_SCHEMA)
+    bundle = parse_object(C("body"), bundle_schema())
     return pages.withColumn("bundle", F.when(C("http_status") == 200, bundle)).withColumn(
         "reason",
         F.when(C("http_status") != 200, F.lit("http_error")).when(

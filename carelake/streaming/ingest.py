@@ -22,7 +22,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelake.plans.warehouse import Warehouse
 from carelake.resources import RESOURCES, ResourceSpec
@@ -30,15 +29,14 @@ from carelake.sources import bundles, ndjson
 
 C = F.col
 UTC = dt.timezone.utc
-SEARCH_PAGES_SCHEMA = T.StructType.fromDDL(
+SEARCH_PAGES_SCHEMA = (
     "page_seq bigint, search_id string, resource_type string, page_no int, "
     "fetched_at timestamp, http_status int, body string"
 )
-EXPORT_LINES_SCHEMA = T.StructType.fromDDL(
-    "export_id string, file_name string, line_no bigint, line string"
-)
-STATS_SCHEMA = T.StructType.fromDDL(
-    "resource string, records_extracted bigint, records_loaded bigint, bad_pages bigint, load_id bigint"
+EXPORT_LINES_SCHEMA = "export_id string, file_name string, line_no bigint, line string"
+STATS_SCHEMA = (
+    "resource string, records_extracted bigint, records_loaded bigint, bad_pages bigint, "
+    "load_id bigint"
 )
 # Hook called after a micro-batch's store rows are written: (table, batch_id).
 AfterWrite = Callable[[str, int], None]
@@ -227,7 +225,5 @@ def stream_export_lines(
 
 def quarantined(store: Warehouse) -> DataFrame:
     """Lines set aside by the export-line stream: export_id, file_name, line_no, reason."""
-    schema = T.StructType.fromDDL(
-        "export_id string, file_name string, line_no bigint, reason string, load_id bigint"
-    )
+    schema = "export_id string, file_name string, line_no bigint, reason string, load_id bigint"
     return store.spark.read.schema(schema).parquet(os.path.join(store.root, "quarantine")).drop("load_id")
