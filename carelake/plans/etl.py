@@ -74,16 +74,25 @@ def stored_table(store: Warehouse, spec: ResourceSpec) -> DataFrame:
     return store.read(spec.name)
 
 
-def planned_store(resources: DataFrame, spec: ResourceSpec, run_ts: dt.datetime) -> DataFrame:
+def planned_store(
+    resources: DataFrame,
+    spec: ResourceSpec,
+    run_ts: dt.datetime,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """The rows a load into an empty store would write, as a lazy DataFrame.
 
-    Reports over a fresh load can run on this plan directly: the optimizer then
-    prunes flattening and cleaning to the columns the report reads.
+    Reports over a fresh load can run on this plan directly. ``columns`` names
+    the store columns a report reads: the dedup shuffles whole rows as one
+    struct, which the optimizer cannot prune, so narrowing here keeps the
+    shuffle to the id, the arrival order and those columns.
     """
     cands = spec.candidates(resources)
-    rows = first_arrivals(cands, spec.key, ("record_seq",))
+    wanted = spec.store_columns if columns is None else list(columns)
+    keep = [c for c in dict.fromkeys([spec.key, "record_seq", *wanted]) if c != "loaded_at"]
+    rows = first_arrivals(cands.select(*keep), spec.key, ("record_seq",))
     return rows.withColumn("loaded_at", F.lit(whole_seconds(run_ts)).cast("timestamp")).select(
-        *spec.store_columns
+        *[c for c in spec.store_columns if c in wanted]
     )
 
 

@@ -252,44 +252,56 @@ def ingest_export_lines(spark, base_dir):
 
 
 # -- reports ---------------------------------------------------------------------------
-def _planned(spark, base_dir, spec):
-    return etl.planned_store(_landed(spark, base_dir, spec), spec, RUN_TS)
+def _planned(spark, base_dir, spec, columns=None):
+    return etl.planned_store(_landed(spark, base_dir, spec), spec, RUN_TS, columns)
+
+
+# Store columns each report reads.
+LAB_COLUMNS = ("display", "unit", "value", "is_abnormal")
+ABNORMAL_COLUMNS = (
+    "observation_id", "patient_id", "display", "value", "unit", "reference_low",
+    "reference_high", "effective_date", "is_abnormal",
+)
+MEDICATION_COLUMNS = ("medication_name", "status")
+ENCOUNTER_COLUMNS = ("start", "class")
 
 
 def patient_demographics(spark, base_dir):
-    return reports.patient_demographics(_planned(spark, base_dir, PATIENTS))
+    return reports.patient_demographics(_planned(spark, base_dir, PATIENTS, ("gender",)))
 
 
 def age_distribution(spark, base_dir):
-    return reports.age_distribution(_planned(spark, base_dir, PATIENTS), AS_OF_YEAR)
+    return reports.age_distribution(_planned(spark, base_dir, PATIENTS, ("birth_date",)), AS_OF_YEAR)
 
 
 def age_groups(spark, base_dir):
-    return reports.with_age_group(_planned(spark, base_dir, PATIENTS), AS_OF_YEAR)
+    return reports.with_age_group(
+        _planned(spark, base_dir, PATIENTS, ("patient_id", "birth_date")), AS_OF_YEAR
+    )
 
 
 def lab_result_summary(spark, base_dir):
-    return reports.lab_result_summary(_planned(spark, base_dir, OBSERVATIONS), 20)
+    return reports.lab_result_summary(_planned(spark, base_dir, OBSERVATIONS, LAB_COLUMNS), 20)
 
 
 def top_lab_tests(spark, base_dir):
-    return reports.lab_result_summary(_planned(spark, base_dir, OBSERVATIONS), 10)
+    return reports.lab_result_summary(_planned(spark, base_dir, OBSERVATIONS, LAB_COLUMNS), 10)
 
 
 def abnormal_results(spark, base_dir):
-    return reports.abnormal_results(_planned(spark, base_dir, OBSERVATIONS))
+    return reports.abnormal_results(_planned(spark, base_dir, OBSERVATIONS, ABNORMAL_COLUMNS))
 
 
 def abnormal_count(spark, base_dir):
-    return reports.abnormal_count(_planned(spark, base_dir, OBSERVATIONS))
+    return reports.abnormal_count(_planned(spark, base_dir, OBSERVATIONS, ("is_abnormal",)))
 
 
 def medication_summary(spark, base_dir):
-    return reports.medication_summary(_planned(spark, base_dir, MEDICATIONS), 20)
+    return reports.medication_summary(_planned(spark, base_dir, MEDICATIONS, MEDICATION_COLUMNS), 20)
 
 
 def top_medications(spark, base_dir):
-    return reports.medication_summary(_planned(spark, base_dir, MEDICATIONS), 15)
+    return reports.medication_summary(_planned(spark, base_dir, MEDICATIONS, MEDICATION_COLUMNS), 15)
 
 
 def medication_status_breakdown(spark, base_dir):
@@ -297,7 +309,7 @@ def medication_status_breakdown(spark, base_dir):
 
 
 def encounter_trends(spark, base_dir):
-    return reports.encounter_trends(_planned(spark, base_dir, ENCOUNTERS), 12)
+    return reports.encounter_trends(_planned(spark, base_dir, ENCOUNTERS, ENCOUNTER_COLUMNS), 12)
 
 
 def encounter_class_breakdown(spark, base_dir):
