@@ -3,7 +3,7 @@
 Every report takes the stored table(s) as DataFrames and returns a lazy
 DataFrame: partial aggregation on the executors, one small shuffle, and for the
 top-k reports a ``TakeOrderedAndProject`` rather than a global sort. Ties in
-the reference ordering are broken by the group key, ascending. Rounding is on
+the report ordering are broken by the group key, ascending. Rounding is on
 the exact binary value of the double: half away from zero for reports, half to
 even for the success rate.
 """

@@ -39,7 +39,7 @@ SECOND_RUN_TS = dt.datetime(2027, 1, 2, tzinfo=UTC)
 AS_OF_YEAR = 2025
 # Landings from this instant on form the "new batch" of the anti-join job.
 NEW_BATCH_FROM = dt.datetime(2026, 7, 1, tzinfo=UTC)
-# Cap of the reference's default run.
+# Per-type cap of a capped run (first rows in arrival order).
 DEFAULT_MAX_RECORDS = 100
 
 
