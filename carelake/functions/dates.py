@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Year 0000 is excluded: it is not a calendar year.
 ISO_DATE_TIME = (
     r"^((?!0000)\d{4}-\d{1,2}-\d{1,2})"
-    r"(?:[Tt](?:2[0-3]|[01]?\d):[0-5]?\d:[0-5]?\d(?:Z|[+-]\d\d:?[0-5]\d)?)?$"
+    r"(?:T(?:2[0-3]|[01]?\d):[0-5]?\d:[0-5]?\d(?:Z|[+-]\d\d:?[0-5]\d)?)?\z"
 )
 
 

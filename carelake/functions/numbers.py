@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import strip
 
 # Optional sign, ASCII digits with optional fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def safe_float(c: Column) -> Column:
@@ -26,8 +26,10 @@ def round_half_even(c: Column, digits: int) -> Column:
 
     ``format_number`` formats with Java's DecimalFormat, which rounds half-even on
     the exact value of the double; the grouping separators are then removed.
+    Infinite values and NaN stay as they are.
     """
-    return F.regexp_replace(F.format_number(c, digits), ",", "").cast("double")
+    finite = F.abs(c) < F.lit(float("inf"))
+    return F.when(finite, F.regexp_replace(F.format_number(c, digits), ",", "").try_cast("double")).otherwise(c)
 
 
 def round_half_up(c: Column, digits: int) -> Column:

@@ -45,6 +45,6 @@ def fix_encoding(c: Column) -> Column:
     for any text with a wider character) the input is returned unchanged.
     The range test guards ``encode``, which raises on unmappable characters.
     """
-    latin1 = c.rlike(r"^[\x00-\xff]*$")
+    latin1 = c.rlike(r"\A[\x00-\xff]*\z")
     repaired = F.try_validate_utf8(F.encode(c, "ISO-8859-1").cast("string"))
     return F.when(latin1, F.coalesce(repaired, c)).otherwise(c)

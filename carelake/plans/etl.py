@@ -11,13 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake import schemas
 from carelake.functions import utc_day
 from carelake.operators.dedup import first_arrivals
-from carelake.plans.warehouse import Warehouse, whole_seconds
+from carelake.plans.warehouse import Warehouse, new_load_id, whole_seconds
 from carelake.resources import RESOURCES, ResourceSpec
 from carelake.sources.landing import capped, read_landing
 
@@ -34,8 +33,42 @@ def landing_sources(spark: SparkSession, base_dir: str, max_records: int | None
 
 
 def _error_text(exc: BaseException) -> str:
-    text = str(exc).strip().splitlines()
-    return text[0] if text else type(exc).__name__
+    return str(exc).strip() or type(exc).__name__
+
+
+def load_logged(
+    store: Warehouse,
+    candidates_of: Callable[[ResourceSpec], DataFrame],
+    run_ts: dt.datetime,
+    order: Sequence[str],
+    specs: Sequence[ResourceSpec] = RESOURCES,
+    status_of: Callable[[ResourceSpec], str] = lambda spec: "success",
+) -> DataFrame:
+    """Load each type's candidates and append its run-log row as soon as it is done.
+
+    A type that fails is logged with counts 0 and 0, and the others still load.
+    Returns the appended run-log rows.
+    """
+    base, run_at, ids = store.max_run_id(), whole_seconds(run_ts), []
+    for run_id, spec in enumerate(specs, start=base + 1):
+        try:
+            cands = candidates_of(spec)
+            extracted = cands.count()
+            loaded = store.load(spec, cands, load_id=new_load_id(), run_ts=run_ts, order=tuple(order))
+            row = (run_id, run_at, spec.name, extracted, loaded, status_of(spec))
+        except Exception as exc:
+            row = (run_id, run_at, spec.name, 0, 0, f"failed: {_error_text(exc)}")
+        store.append_runs([row])
+        ids.append(run_id)
+    return store.runs().where(C("run_id").isin(ids))
+
+
+def require_success(log: DataFrame) -> DataFrame:
+    """The log rows of a run; raises if a type failed, for jobs whose result needs all of it."""
+    failed = [f"{r['resource']}: {r['status']}" for r in log.where(C("status").startswith("failed")).collect()]
+    if failed:
+        raise RuntimeError("load failed, " + "; ".join(failed))
+    return log
 
 
 def run_etl(
@@ -53,25 +86,7 @@ def run_etl(
     records_loaded, status.
     """
     store.create_tables()
-    base = store.max_run_id()
-    run_at = whole_seconds(run_ts)
-    log = []
-    for i, spec in enumerate(specs, start=1):
-        run_id = base + i
-        try:
-            cands = spec.candidates(landed[spec.name](), keep=tuple(order))
-            extracted = cands.count()
-            loaded = store.load(spec, cands, load_id=run_id, run_ts=run_ts, order=tuple(order))
-            log.append((run_id, run_at, spec.name, extracted, loaded, "success"))
-        except Exception as exc:  # a failing type is logged; the others still load
-            log.append((run_id, run_at, spec.name, 0, 0, f"failed: {_error_text(exc)}"))
-    store.append_runs(log)
-    ids = [r[0] for r in log]
-    return store.runs().where(C("run_id").isin(ids))
-
-
-def stored_table(store: Warehouse, spec: ResourceSpec) -> DataFrame:
-    return store.read(spec.name)
+    return load_logged(store, lambda spec: spec.candidates(landed[spec.name](), keep=tuple(order)), run_ts, order, specs)
 
 
 def planned_store(
@@ -103,94 +118,32 @@ def load_by_landing_day(
 ) -> DataFrame:
     """Replay each landing table day by day (UTC date of ``landed_at``) into the store.
 
-    Day batches are loaded in date order, each against all earlier days, with
-    the batch's clock (the end of its landing day) as ``loaded_at``. Because
-    ``landed_at`` never decreases with arrival order, an id's earliest arrival is
-    in its earliest day, so every day is loaded in one set-based pass: each
-    day's rows go to that day's own load partition, and one run-log row per
-    (type, day) is appended. Returns resource, landing_day, records_extracted,
-    records_loaded.
+    The result is that of loading the days in date order, each against all before it,
+    with the end of its landing day as ``loaded_at``. Because ``landed_at`` never
+    decreases with arrival order, an id's earliest arrival is in its earliest day, so
+    one pass loads all days of a type. One run-log row per (type, day) is appended.
+    Returns resource, landing_day, records_extracted, records_loaded.
     """
-    spark = store.spark
     store.create_tables()
-    base = store.max_run_id()
     results = []
-    next_id = base
     for spec in specs:
-        resources = landed[spec.name]()
-        cands = spec.candidates(resources, keep=("record_seq", "landed_at")).withColumn(
-            "landing_day", utc_day(C("landed_at"))
-        )
-        days = [
-            r[0]
-            for r in cands.select("landing_day").distinct().orderBy("landing_day").collect()
-        ]
-        # One load id per (type, day), rising with the day; the day's clock is its end.
-        day_ids = {d: next_id + j for j, d in enumerate(days, start=1)}
-        next_id += len(days)
-        day_map = spark.createDataFrame(
-            [(d, i, dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
-             for d, i in day_ids.items()],
-            "landing_day date, load_id bigint, loaded_at timestamp",
-        )
-        exclude = list(day_ids.values())
-        stored = store.stored_keys(spec, exclude_loads=exclude)
-        new = first_arrivals(cands, spec.key, ("record_seq",), stored_keys=stored)
-        new = new.join(F.broadcast(day_map), on="landing_day")
-        obs = Observation(f"days_{spec.name}_{base}")
-        per_day_loaded = new.select(*spec.store_columns, "load_id").observe(
-            obs, F.count(F.lit(1)).alias("rows")
-        )
-        store._overwrite_partition(per_day_loaded, store.path(spec.name))
-        loaded = (
-            store._read_partitioned(spec.name)
-            .where(C("load_id").isin(exclude))
-            .groupBy("load_id")
-            .agg(F.count(F.lit(1)).alias("records_loaded"))
-        )
-        extracted = cands.groupBy("landing_day").agg(F.count(F.lit(1)).alias("records_extracted"))
-        per_day = (
-            extracted.join(F.broadcast(day_map.select("landing_day", "load_id")), "landing_day")
-            .join(loaded, "load_id", "left")
-            .select(
-                F.lit(spec.name).alias("resource"),
-                "landing_day",
-                "load_id",
-                "records_extracted",
-                F.coalesce("records_loaded", F.lit(0)).cast("bigint").alias("records_loaded"),
-            )
-        )
-        rows = per_day.collect()
-        log = [
-            (
-                r["load_id"],
-                dt.datetime.combine(r["landing_day"] + dt.timedelta(days=1), dt.time(), dt.timezone.utc),
-                spec.name,
-                r["records_extracted"],
-                r["records_loaded"],
-                "success",
-            )
-            for r in sorted(rows, key=lambda r: r["load_id"])
-        ]
-        store.append_runs(log)
-        results.extend((r["resource"], r["landing_day"], r["records_extracted"], r["records_loaded"]) for r in rows)
-    return spark.createDataFrame(
+        cands = spec.candidates(landed[spec.name](), keep=("record_seq", "landed_at"))
+        day_end = F.timestamp_seconds((F.unix_date(utc_day(C("landed_at"))) + 1).cast("bigint") * 86_400)
+        load_id = new_load_id()
+        store.load(spec, cands, load_id=load_id, run_ts=day_end)
+        loaded = store.read_load(spec, load_id).groupBy("loaded_at").agg(F.count(F.lit(1)).alias("records_loaded"))
+        extracted = cands.groupBy(day_end.alias("loaded_at")).agg(F.count(F.lit(1)).alias("records_extracted"))
+        days = extracted.join(loaded, "loaded_at", "left").select(
+            "loaded_at", F.date_sub(utc_day(C("loaded_at")), 1).alias("landing_day"), "records_extracted",
+            F.coalesce("records_loaded", F.lit(0)).cast("bigint").alias("records_loaded"),
+        ).orderBy("loaded_at").collect()  # one row per day
+        utc = [dt.datetime.combine(r["landing_day"] + dt.timedelta(days=1), dt.time(), dt.timezone.utc) for r in days]
+        store.append_runs([
+            (run_id, at, spec.name, r["records_extracted"], r["records_loaded"], "success")
+            for run_id, (r, at) in enumerate(zip(days, utc), start=store.max_run_id() + 1)
+        ])
+        results += [(spec.name, r["landing_day"], r["records_extracted"], r["records_loaded"]) for r in days]
+    return store.spark.createDataFrame(
         results,
         "resource string, landing_day date, records_extracted bigint, records_loaded bigint",
     )
-
-
-def append_run_log(store: Warehouse, run_log: DataFrame, counts: Sequence[tuple], run_ts: dt.datetime) -> DataFrame:
-    """Seed ``store``'s run log from an existing log, then append a run's rows.
-
-    ``counts`` holds (resource, records_extracted, records_loaded, status) in run
-    order; the new rows take run ids above the existing maximum.
-    """
-    store.create_tables()
-    existing = run_log.select(*schemas.STORE_TABLES["pipeline_runs"].fieldNames())
-    existing.write.mode("append").parquet(store.path("pipeline_runs"))
-    base = store.max_run_id()
-    run_at = whole_seconds(run_ts)
-    rows = [(base + i, run_at, *c) for i, c in enumerate(counts, start=1)]
-    store.append_runs(rows)
-    return store.runs().where(C("run_id") > F.lit(base))

@@ -15,13 +15,15 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.plans.etl import _error_text
-from carelake.plans.warehouse import Warehouse, whole_seconds
-from carelake.resources import RESOURCES
-from carelake.sources import bundles, ndjson
+from carelake.plans.etl import load_logged
+from carelake.plans.warehouse import Warehouse
+from carelake.resources import SUPPORTED_TYPES
+from carelake.sources import bundles, ndjson, server_pages
 
 C = F.col
 PAGE_ORDER = ("page_seq", "entry_pos")
+SEARCH_ORDER = ("search_seq", "page_no", "entry_pos")
+BAD_PAGE_COLUMNS = ("page_seq", "search_id", "resource_type", "page_no", "http_status", "reason")
 
 
 def _stage(store: Warehouse, df: DataFrame, name: str, part_col: str) -> str:
@@ -37,24 +39,17 @@ def _drop_staging(store: Warehouse, path: str) -> None:
     hpath.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _load_staged(store, staged_path, part_col, order, run_ts, status_of) -> list[tuple]:
-    base = store.max_run_id()
-    run_at = whole_seconds(run_ts)
-    log = []
-    for i, spec in enumerate(RESOURCES, start=1):
-        run_id = base + i
-        try:
-            resources = store.spark.read.parquet(staged_path).where(
-                C(part_col) == F.lit(spec.resource_type)
-            )
-            cands = spec.candidates(resources, keep=order)
-            extracted = cands.count()
-            loaded = store.load(spec, cands, load_id=run_id, run_ts=run_ts, order=order)
-            log.append((run_id, run_at, spec.name, extracted, loaded, status_of(spec)))
-        except Exception as exc:  # a failing type is logged; the others still load
-            log.append((run_id, run_at, spec.name, 0, 0, f"failed: {_error_text(exc)}"))
-    store.append_runs(log)
-    return log
+def _load_staged(store, staged: DataFrame, order, run_ts, status_of=lambda spec: "success") -> DataFrame:
+    """Load each type from staged JSON resources (resourceType, resource and the order columns)."""
+    def candidates_of(spec):
+        return spec.candidates(bundles.typed(staged, spec, order), keep=order)
+
+    return load_logged(store, candidates_of, run_ts, order, status_of=status_of)
+
+
+def partial_status(bad: dict[str, int]):
+    """The status of a type by the number of bad pages among those searched for it."""
+    return lambda spec: f"partial: {bad[spec.resource_type]} bad pages" if bad.get(spec.resource_type) else "success"
 
 
 def ingest_search_pages(store: Warehouse, pages: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -68,36 +63,18 @@ def ingest_search_pages(store: Warehouse, pages: DataFrame, run_ts: dt.datetime)
     store.create_tables()
     parsed = bundles.parse_pages(pages)
     # One parse, one staged write: good pages exploded to entries, bad pages as one row each.
-    rows = parsed.select(
-        "page_seq", "search_id", "resource_type", "page_no", "http_status", "reason",
-        F.posexplode_outer(F.when(C("reason").isNull(), C("bundle.entry"))).alias("entry_pos", "e"),
-    )
-    supported = [s.resource_type for s in RESOURCES]
-    kind = F.when(C("reason").isNotNull(), F.lit("_bad")).otherwise(C("e.resource.resourceType"))
-    staged_df = rows.select(
-        "page_seq", "search_id", "resource_type", "page_no", "http_status", "reason",
-        C("entry_pos").cast("int").alias("entry_pos"), "e.resource.*", kind.alias("_type"),
-    ).where((C("_type") == "_bad") | (C("e.resource").isNotNull() & C("_type").isin(*supported)))
-    staged = _stage(store, staged_df, "search_pages", "_type")
-    bad = store.spark.read.parquet(staged).where(C("_type") == "_bad")
-    bad.select("page_seq", "search_id", "resource_type", "page_no", "http_status", "reason").write.mode(
-        "append"
-    ).parquet(os.path.join(store.root, "bad_pages"))
-    bad_counts = {
-        r["resource_type"]: r["n"]
-        for r in bad.groupBy("resource_type").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-
-    def status_of(spec):
-        n = bad_counts.get(spec.resource_type, 0)
-        return "success" if n == 0 else f"partial: {n} bad pages"
-
+    good = bundles.entries_of(parsed)
+    bad_rows = parsed.where(C("reason").isNotNull()).select(*BAD_PAGE_COLUMNS, F.lit("_bad").alias("_kind"))
+    good = good.where(C("resourceType").isin(*SUPPORTED_TYPES)).withColumn("_kind", C("resourceType"))
+    path = _stage(store, good.unionByName(bad_rows, allowMissingColumns=True), "search_pages", "_kind")
     try:
-        log = _load_staged(store, staged, "_type", PAGE_ORDER, run_ts, status_of)
+        staged = store.spark.read.parquet(path)
+        bad = staged.where(C("_kind") == "_bad")
+        bad.select(*BAD_PAGE_COLUMNS).write.mode("append").parquet(os.path.join(store.root, "bad_pages"))
+        counts = {r["resource_type"]: r["count"] for r in bad.groupBy("resource_type").count().collect()}
+        return _load_staged(store, staged, PAGE_ORDER, run_ts, partial_status(counts))
     finally:
-        _drop_staging(store, staged)
-    ids = [r[0] for r in log]
-    return store.runs().where(C("run_id").isin(ids))
+        _drop_staging(store, path)
 
 
 def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -107,15 +84,31 @@ def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime)
     """
     store.create_tables()
     classified = ndjson.classify_lines(lines)
-    kind = F.coalesce(F.when(C("reason").isNull(), C("r.resourceType")), F.lit("_quarantine"))
-    staged_df = classified.select(*ndjson.ARRIVAL, "reason", "r.*", kind.alias("_kind"))
-    staged = _stage(store, staged_df, "export_lines", "_kind")
+    kind = F.coalesce(F.when(C("reason").isNull(), C("resourceType")), F.lit("_quarantine"))
+    path = _stage(store, classified.select(*ndjson.ARRIVAL, "reason", "resource", "resourceType", kind.alias("_kind")), "export_lines", "_kind")
+    try:
+        staged = store.spark.read.parquet(path)
+        staged.where(C("_kind") == "_quarantine").select(*ndjson.ARRIVAL, "reason").write.mode(
+            "append").parquet(os.path.join(store.root, "quarantine"))
+        return _load_staged(store, staged.where(C("_kind") != "_quarantine"), ndjson.ARRIVAL, run_ts)
+    finally:
+        _drop_staging(store, path)
+
+
+def ingest_searches(store: Warehouse, searches: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Load every resource that server searches find, each search followed to its end.
+
+    ``responses`` holds the server's answers (url, response_seq, http_status, body), recorded or fetched
+    with ``fhir_server.fetch_searches``. Searches that broke off keep what they found and are reported in the
+    ``broken_searches`` table; a type's status counts those that searched for it. Returns the run-log rows.
+    """
+    store.create_tables()
+    visits, breaks = server_pages.follow_searches(searches, responses)
+    breaks.write.mode("append").parquet(os.path.join(store.root, "broken_searches"))
+    counts = {r["resource_type"]: r["count"] for r in breaks.groupBy("resource_type").count().collect()}
+    found = server_pages.found_resources(visits).where(C("resourceType").isin(*SUPPORTED_TYPES))
+    path = _stage(store, found.withColumn("_kind", C("resourceType")), "searches", "_kind")
     try:
-        store.spark.read.parquet(staged).where(C("_kind") == "_quarantine").select(
-            *ndjson.ARRIVAL, "reason"
-        ).write.mode("append").parquet(os.path.join(store.root, "quarantine"))
-        log = _load_staged(store, staged, "_kind", ndjson.ARRIVAL, run_ts, lambda spec: "success")
+        return _load_staged(store, store.spark.read.parquet(path), SEARCH_ORDER, run_ts, partial_status(counts))
     finally:
-        _drop_staging(store, staged)
-    ids = [r[0] for r in log]
-    return store.runs().where(C("run_id").isin(ids))
+        _drop_staging(store, path)

@@ -24,9 +24,10 @@ from carelake.plans.export import export_reports
 from carelake.plans.scratch import fresh_dir
 from carelake.plans.warehouse import Warehouse
 from carelake.resources import ENCOUNTERS, MEDICATIONS, OBSERVATIONS, PATIENTS, RESOURCES, ResourceSpec
-from carelake.sources import bundles, ndjson
+from carelake.sources import bundles, ndjson, server_pages
 from carelake.sources.landing import capped_scan as capped_landing_scan
 from carelake.sources.landing import read_landing, read_table
+from carelake.streaming import ingest as streaming
 
 C = F.col
 UTC = dt.timezone.utc
@@ -130,7 +131,7 @@ def abnormal_flags(spark, base_dir):
 # -- loads --------------------------------------------------------------------------
 def _ingest_one(spark, base_dir, spec):
     store = _store(spark)
-    etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS, specs=[spec])
+    etl.require_success(etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS, specs=[spec]))
     return store.read(spec.name)
 
 
@@ -151,8 +152,12 @@ def ingest_encounters(spark, base_dir):
 
 
 def etl_run(spark, base_dir):
+    """The whole load; prints the stored row counts and returns the run-log rows."""
     store = _store(spark)
-    return etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS)
+    log = etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS)
+    for row in store.record_counts().collect():
+        print(f"{row['table_name']}: {row['record_count']} rows stored")
+    return log
 
 
 def capped_etl_run(spark, base_dir):
@@ -162,7 +167,7 @@ def capped_etl_run(spark, base_dir):
 
 def record_counts(spark, base_dir):
     store = _store(spark)
-    etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS)
+    etl.require_success(etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS))
     return store.record_counts()
 
 
@@ -221,6 +226,12 @@ def _pages(spark, base_dir):
     return read_table(spark, base_dir, "search_pages")
 
 
+def _written(df, name):
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _lines(spark, base_dir):
     return read_table(spark, base_dir, "export_lines")
 
@@ -230,7 +241,8 @@ def bundle_scan(spark, base_dir):
 
 
 def bad_pages(spark, base_dir):
-    return bundles.bad_pages(_pages(spark, base_dir))
+    """Write the bad-page report and return it."""
+    return _written(bundles.bad_pages(_pages(spark, base_dir)), "bad-pages")
 
 
 def ingest_search_pages(spark, base_dir):
@@ -243,7 +255,8 @@ def resource_type_scan(spark, base_dir):
 
 
 def quarantine_lines(spark, base_dir):
-    return ndjson.quarantine(_lines(spark, base_dir))
+    """Write the quarantine table and return it."""
+    return _written(ndjson.quarantine(_lines(spark, base_dir)), "quarantine")
 
 
 def ingest_export_lines(spark, base_dir):
@@ -251,6 +264,46 @@ def ingest_export_lines(spark, base_dir):
     return log.select("resource", "records_extracted", "records_loaded")
 
 
+# -- server searches -----------------------------------------------------------------
+def paged_search_scan(spark, base_dir):
+    """Every resource that the recorded searches find, page by page along their next links."""
+    visits, _ = server_pages.follow_searches(
+        read_table(spark, base_dir, "server_searches"), read_table(spark, base_dir, "server_responses"))
+    return server_pages.found_resources(visits).select(
+        "search_seq", "page_no", "entry_pos", "response_seq", C("resourceType").alias("resource_type"), C("id").alias("resource_id"))
+
+
+def load_from_server(spark, base_dir):
+    """Load what the recorded searches find into a new store."""
+    log = ingest.ingest_searches(
+        _store(spark), read_table(spark, base_dir, "server_searches"), read_table(spark, base_dir, "server_responses"), RUN_TS)
+    return log.select("resource", "records_extracted", "records_loaded", "status")
+
+
+# -- streams -------------------------------------------------------------------------
+def landing_paths(base_dir: str) -> dict[str, str]:
+    """The landed files of each store table, as a pattern that also takes in files that arrive later."""
+    return {s.name: f"{base_dir}/{s.landing_table}*.parquet" for s in RESOURCES}
+
+
+def _stream(load, spark, source):
+    root = fresh_dir(spark, "stream")
+    return load(spark, source, Warehouse(spark, os.path.join(root, "store")), os.path.join(root, "checkpoint"))
+
+
+def stream_resources(spark, base_dir):
+    """Load the four resource tables as streams; every stored id with the landed row that supplied it."""
+    return _stream(streaming.stream_resources, spark, landing_paths(base_dir))
+
+
+def stream_search_pages(spark, base_dir):
+    return _stream(streaming.stream_search_pages, spark, f"{base_dir}/search_pages*.parquet")
+
+
+def stream_export_lines(spark, base_dir):
+    return _stream(streaming.stream_export_lines, spark, f"{base_dir}/export_lines*.parquet")
+
+
 # -- reports ---------------------------------------------------------------------------
 def _planned(spark, base_dir, spec, columns=None):
     return etl.planned_store(_landed(spark, base_dir, spec), spec, RUN_TS, columns)
@@ -332,11 +385,11 @@ def dashboard_refresh(spark, base_dir):
     store.create_tables()
     existing = read_table(spark, base_dir, "etl_runs")
     existing.select(*store.runs().columns).write.mode("append").parquet(store.path("pipeline_runs"))
-    etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS)
+    etl.require_success(etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS))
     return dashboard_figures(store, AS_OF_YEAR)
 
 
 def export_csv_reports(spark, base_dir):
     store = _store(spark)
-    etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS)
+    etl.require_success(etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS))
     return export_reports(store, os.path.join(store.root, "reports"))

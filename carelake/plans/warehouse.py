@@ -2,15 +2,17 @@
 
 Layout under ``root``::
 
-    patients/load_id=<n>/part-*.parquet      rows added by load n
+    patients/load_id=<id>/part-*.parquet     rows added by one load
     observations/..., medications/..., encounters/...
     pipeline_runs/part-*.parquet             one row per resource per run
-    _lineage/<table>/load_id=<n>/...         (record_id, record_seq) of streamed rows
+    _lineage/<table>/load_id=<id>/...        (record_id, record_seq) of streamed rows
 
 A load writes only its own ``load_id`` partition, with dynamic partition
-overwrite. Replaying a load therefore replaces its own partial output instead of
-adding to it, and the ids it checks against are those of every *other* load
-(partition pruning keeps that read to the id column of earlier partitions).
+overwrite. No two loads share an id: a batch load takes a new random one, a
+micro-batch combines its streaming query's own id with the batch number, which
+only a replay of that same micro-batch repeats. A replay therefore replaces its
+own partial output instead of adding to it, and the ids it checks against are
+those of every *other* load.
 Nothing is ever updated or deleted in another load's partition. Concurrent
 writers to one store are not supported; loads of one store run one at a time.
 """
@@ -19,8 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +33,12 @@ from carelake.resources import ResourceSpec
 
 C = F.col
 RUNS = "pipeline_runs"
-LINEAGE_SCHEMA = "record_id string, record_seq bigint, load_id bigint"
+LINEAGE_SCHEMA = "record_id string, record_seq bigint, load_id string"
+
+
+def new_load_id() -> str:
+    """An id that no other load has."""
+    return uuid.uuid4().hex
 
 
 def whole_seconds(ts: dt.datetime) -> dt.datetime:
@@ -70,14 +78,14 @@ class Warehouse:
             if name == RUNS:
                 empty.write.mode("append").parquet(path)
             else:
-                empty.withColumn("load_id", F.lit(None).cast("bigint")).write.mode(
+                empty.withColumn("load_id", F.lit(None).cast("string")).write.mode(
                     "append"
                 ).partitionBy("load_id").parquet(path)
 
     # -- reads ------------------------------------------------------------------
     def _read_partitioned(self, table: str) -> DataFrame:
         schema = T.StructType(
-            schemas.STORE_TABLES[table].fields + [T.StructField("load_id", T.LongType())]
+            schemas.STORE_TABLES[table].fields + [T.StructField("load_id", T.StringType())]
         )
         return self.spark.read.schema(schema).parquet(self.path(table))
 
@@ -87,18 +95,19 @@ class Warehouse:
             return self.spark.read.schema(schemas.STORE_TABLES[RUNS]).parquet(self.path(RUNS))
         return self._read_partitioned(table).select(*schemas.STORE_TABLES[table].fieldNames())
 
+    def read_load(self, spec: ResourceSpec, load_id: str) -> DataFrame:
+        """The rows that one load added."""
+        return self._read_partitioned(spec.name).where(C("load_id") == F.lit(load_id))
+
     def stored_keys(
         self,
         spec: ResourceSpec,
-        exclude_load: int | None = None,
-        exclude_loads: list[int] | None = None,
+        exclude_load: str | None = None,
     ) -> DataFrame:
-        """Ids stored by loads other than the excluded ones (only the id column is read)."""
+        """Ids stored by loads other than the excluded one (only the id column is read)."""
         df = self._read_partitioned(spec.name)
         if exclude_load is not None:
             df = df.where(C("load_id") != F.lit(exclude_load))
-        if exclude_loads:
-            df = df.where(~C("load_id").isin(exclude_loads))
         return df.select(spec.key)
 
     def lineage(self, table: str) -> DataFrame:
@@ -124,7 +133,7 @@ class Warehouse:
         self,
         spec: ResourceSpec,
         candidates: DataFrame,
-        load_id: int,
+        load_id: str,
         order: tuple[str, ...] = ("record_seq",),
         keep_null_keys: bool = True,
     ) -> DataFrame:
@@ -141,21 +150,25 @@ class Warehouse:
         self,
         spec: ResourceSpec,
         candidates: DataFrame,
-        load_id: int,
-        run_ts: dt.datetime,
+        load_id: str,
+        run_ts: dt.datetime | Column,
         order: tuple[str, ...] = ("record_seq",),
         keep_null_keys: bool = True,
         with_lineage: bool = False,
     ) -> int:
         """Append the first version of each unseen id; return the number of rows added.
 
-        ``loaded_at`` is stamped on the new rows only. The count comes from an
+        ``loaded_at`` is stamped on the new rows only, from a clock or a column of
+        the candidates. The count comes from an
         observed metric of the write itself, not from re-running the plan (which,
         after the append, would find nothing new).
         """
         new = self.plan_load(spec, candidates, load_id, order, keep_null_keys)
         new = new.withColumns(
-            {"loaded_at": F.lit(whole_seconds(run_ts)).cast("timestamp"), "load_id": F.lit(load_id)}
+            {
+                "loaded_at": run_ts if isinstance(run_ts, Column) else F.lit(whole_seconds(run_ts)).cast("timestamp"),
+                "load_id": F.lit(load_id),
+            }
         )
         if with_lineage:
             # A micro-batch is small. Checkpoint it to the shared folder so both
@@ -170,7 +183,7 @@ class Warehouse:
             return count
         return self._write_rows(spec, new, load_id)
 
-    def _write_rows(self, spec: ResourceSpec, new: DataFrame, load_id: int) -> int:
+    def _write_rows(self, spec: ResourceSpec, new: DataFrame, load_id: str) -> int:
         obs = Observation(f"load_{spec.name}_{load_id}")
         observed = new.select(*spec.store_columns, "load_id").observe(
             obs, F.count(F.lit(1)).alias("rows")

@@ -65,24 +65,6 @@ def landing_schema(resource_fields: str) -> T.StructType:
     return _struct(LANDING_PREFIX + resource_fields)
 
 
-@lru_cache(maxsize=None)
-def union_resource_schema() -> T.StructType:
-    """One struct holding the fields of all four types.
-
-    The four types share no field name with a conflicting type, so a single
-    parse of a Bundle entry or export line serves every type; the optimizer
-    prunes the struct to the fields a query uses.
-    """
-    fields: dict[str, T.StructField] = {}
-    for ddl in (PATIENT_FIELDS, OBSERVATION_FIELDS, MEDICATION_REQUEST_FIELDS, ENCOUNTER_FIELDS):
-        for f in _struct(ddl).fields:
-            prev = fields.get(f.name)
-            if prev is not None and prev.dataType != f.dataType:
-                raise ValueError(f"conflicting resource field {f.name}")
-            fields.setdefault(f.name, f)
-    return T.StructType(list(fields.values()))
-
-
 # Store tables: columns in order, as the load writes them.
 PATIENTS = (
     "patient_id string, full_name string, gender string, birth_date string, city string, "
@@ -133,28 +115,6 @@ class _StoreSchemas(Mapping):
 STORE_TABLES: Mapping[str, T.StructType] = _StoreSchemas()
 
 
-@lru_cache(maxsize=None)
-def bundle_schema() -> T.StructType:
-    """Search Bundle page body: entries keep their resource as a typed struct."""
-    return T.StructType(
-        [
-            T.StructField("resourceType", T.StringType()),
-            T.StructField(
-                "link",
-                T.ArrayType(
-                    T.StructType(
-                        [T.StructField("relation", T.StringType()), T.StructField("url", T.StringType())]
-                    )
-                ),
-            ),
-            T.StructField(
-                "entry",
-                T.ArrayType(T.StructType([T.StructField("resource", union_resource_schema())])),
-            ),
-        ]
-    )
-
-
 # Options that make Spark's JSON reader refuse what a strict JSON parser refuses.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",

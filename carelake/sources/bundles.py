@@ -1,45 +1,44 @@
-"""Search Bundle pages: parse once, keep good pages, report bad ones.
+"""Search Bundle pages: keep good pages, report bad ones.
 
-A page is good if its HTTP status is 200 and its body is one JSON object. Good
-pages are exploded to one row per ``entry`` carrying a resource, with the
-arrival order (page_seq, entry position). The body is parsed with a declared
-Bundle schema whose entry resource is the union of the four supported types,
-so one parse serves every type.
+A page is good if its HTTP status is 200 and its body is exactly one JSON object.
+Good pages are exploded to one row per ``entry`` carrying a resource, with the
+arrival order (page_seq, entry position). A resource stays JSON text until its
+type is known and is then parsed with that type's schema, so a field of an
+unexpected kind is NULL in its own record and costs no other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from carelake.functions import strip
-from carelake.schemas import STRICT_JSON_OPTIONS, bundle_schema
+from carelake.resources import ResourceSpec
+from carelake.schemas import STRICT_JSON_OPTIONS
 
 C = F.col
-CORRUPT = "_corrupt_record"
-
+PAGE_COLUMNS = ("page_seq", "search_id", "page_no", "http_status")
+BUNDLE_FIELDS = "entry array<string>, link array<string>"
+HEAD_FIELDS = "resourceType string, id string"
 
-def looks_like_object(text: Column) -> Column:
-    """Stripped text starts with '{' and ends with '}' (rejects trailing data)."""
-    s = strip(text)
-    return s.startswith("{") & s.endswith("}")
 
+def single_object(text: Column) -> Column:
+    """The text of a JSON object; NULL unless ``text`` is exactly one.
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Strictly parse JSON object text; NULL unless the text is one valid JSON object."""
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, STRICT_JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT).isNull() & looks_like_object(text)
-    return F.when(ok, parsed)
+    Read as the elements of an array, text with a second object or other trailing
+    data gives several elements or none.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    return F.when((F.size(items) == 1) & F.get(items, 0).startswith("{"), F.get(items, 0))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed Bundle (``bundle``) and a bad-page reason (NULL if good)."""
-    bundle = parse_object(C("body"), bundle_schema())
-    return pages.withColumn("bundle", F.when(C("http_status") == 200, bundle)).withColumn(
+    """Pages with their Bundle (``bundle``: entries and links as JSON text) and a bad-page reason (NULL if good)."""
+    body = F.when(C("http_status") == 200, single_object(C("body")))
+    return pages.withColumn("bundle", F.from_json(body, BUNDLE_FIELDS, STRICT_JSON_OPTIONS)).withColumn(
         "reason",
-        F.when(C("http_status") != 200, F.lit("http_error")).when(
+        F.when(C("http_status").isNull() | (C("http_status") != 200), F.lit("http_error")).when(
             C("bundle").isNull(), F.lit("unparseable")
         ),
     )
@@ -47,39 +46,31 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def bad_pages(pages: DataFrame) -> DataFrame:
     """One row per failed or unparseable page: page_seq, search_id, page_no, http_status, reason."""
-    return (
-        parse_pages(pages)
-        .where(C("reason").isNotNull())
-        .select("page_seq", "search_id", "page_no", "http_status", "reason")
-    )
+    return parse_pages(pages).where(C("reason").isNotNull()).select(*PAGE_COLUMNS, "reason")
 
 
-def bad_page_counts(pages: DataFrame) -> DataFrame:
-    """Number of bad pages per searched resource type (resource_type, bad_pages)."""
-    return (
-        parse_pages(pages)
-        .where(C("reason").isNotNull())
-        .groupBy("resource_type")
-        .agg(F.count(F.lit(1)).alias("bad_pages"))
-    )
+def entries_of(parsed: DataFrame, keep: Sequence[str] = ("page_seq",)) -> DataFrame:
+    """One row per entry with a resource, from the good pages that ``parse_pages`` gives.
 
+    Columns: ``keep``, entry_pos, resource (JSON text), resourceType, id. A page fetched
+    twice yields its entries twice.
+    """
+    entries = parsed.where(C("reason").isNull()).select(*keep, F.posexplode(C("bundle.entry")).alias("entry_pos", "e"))
+    resource = F.from_json("e", "resource string", STRICT_JSON_OPTIONS).getField("resource")
+    found = entries.select(*keep, C("entry_pos").cast("int").alias("entry_pos"), resource.alias("resource"))
+    return found.where(C("resource").startswith("{")).select(
+        "*", F.from_json("resource", HEAD_FIELDS, STRICT_JSON_OPTIONS).alias("h")).select(*found.columns, "h.*")
 
-def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per entry of a good page that carries a resource.
 
-    Columns: page_seq, entry_pos, then the resource's fields (union of the four
-    supported types). A page fetched twice yields its entries twice.
-    """
-    parsed = parse_pages(pages).where(C("reason").isNull())
-    exploded = parsed.select("page_seq", F.posexplode(C("bundle.entry")).alias("entry_pos", "e"))
-    return exploded.where(C("e.resource").isNotNull()).select(
-        "page_seq", C("entry_pos").cast("int").alias("entry_pos"), "e.resource.*"
-    )
+def typed(resources: DataFrame, spec: ResourceSpec, keep: Sequence[str]) -> DataFrame:
+    """Rows of one type with the type's declared fields, parsed from the ``resource`` text."""
+    rows = resources.where(C("resourceType") == F.lit(spec.resource_type))
+    return rows.select(*keep, F.from_json("resource", spec.fields_ddl, STRICT_JSON_OPTIONS).alias("r")).select(*keep, "r.*")
 
 
 def bundle_scan(pages: DataFrame) -> DataFrame:
     """(page_seq, entry_pos, resource_type, resource_id) for every entry with a resource."""
-    return page_entries(pages).select(
+    return entries_of(parse_pages(pages)).select(
         "page_seq",
         "entry_pos",
         C("resourceType").alias("resource_type"),

@@ -15,29 +15,30 @@ from pyspark.sql import functions as F
 
 from carelake.functions import strip
 from carelake.resources import SUPPORTED_TYPES
-from carelake.schemas import union_resource_schema
-from carelake.sources.bundles import parse_object
+from carelake.schemas import STRICT_JSON_OPTIONS
+from carelake.sources.bundles import HEAD_FIELDS, single_object
 
 C = F.col
 ARRIVAL = ("export_id", "file_name", "line_no")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Export lines with the parsed resource (``r``) and a quarantine reason (NULL if accepted)."""
+    """Export lines with ``resource`` (JSON text), resourceType, id and a quarantine reason (NULL if accepted)."""
     text = strip(C("line"))
-    parsed = lines.withColumn("r", F.when(text != "", parse_object(text, union_resource_schema())))
+    parsed = lines.withColumn("resource", F.when(text != "", single_object(text)))
+    parsed = parsed.withColumn("h", F.from_json("resource", HEAD_FIELDS, STRICT_JSON_OPTIONS))
     reason = (
-        F.when(text == "", F.lit("empty"))
-        .when(C("r").isNull(), F.lit("unparseable"))
-        .when(~F.coalesce(C("r.resourceType").isin(*SUPPORTED_TYPES), F.lit(False)),
+        F.when(F.coalesce(text, F.lit("")) == "", F.lit("empty"))
+        .when(C("resource").isNull(), F.lit("unparseable"))
+        .when(~F.coalesce(C("h.resourceType").isin(*SUPPORTED_TYPES), F.lit(False)),
               F.lit("unsupported_type"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.select(*lines.columns, "resource", "h.*", reason.alias("reason"))
 
 
 def accepted_resources(lines: DataFrame) -> DataFrame:
-    """Accepted lines: arrival columns followed by the resource's fields."""
-    return classify_lines(lines).where(C("reason").isNull()).select(*ARRIVAL, "r.*")
+    """Accepted lines: arrival columns, resource (JSON text), resourceType and id."""
+    return classify_lines(lines).where(C("reason").isNull()).select(*ARRIVAL, "resource", "resourceType", "id")
 
 
 def resource_type_scan(lines: DataFrame) -> DataFrame:

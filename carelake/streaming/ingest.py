@@ -10,15 +10,18 @@ not recorded (a stop during a write, a lost executor, a restart); every write
 of a micro-batch goes to the store partition named by that micro-batch's id and
 uses dynamic partition overwrite, and the batch checks ids only against *other*
 partitions. A replay therefore recomputes the same rows and replaces its own
-partial output: no id is stored twice and none is lost. Run-log rows are
-appended per micro-batch and may repeat for a replayed batch.
+partial output: no id is stored twice and none is lost. The partition's id joins
+the streaming query's own id, kept in its checkpoint, to the batch number, so
+other loads of the same store never share it. Run-log rows are appended per
+micro-batch and may repeat for a replayed batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,20 +39,28 @@ SEARCH_PAGES_SCHEMA = (
 EXPORT_LINES_SCHEMA = "export_id string, file_name string, line_no bigint, line string"
 STATS_SCHEMA = (
     "resource string, records_extracted bigint, records_loaded bigint, bad_pages bigint, "
-    "load_id bigint"
+    "load_id string"
 )
-# Hook called after a micro-batch's store rows are written: (table, batch_id).
-AfterWrite = Callable[[str, int], None]
+# Hook called with the table after a micro-batch's store rows are written.
+AfterWrite = Callable[[str], None]
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now(UTC)
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+def _run(stream: DataFrame, load_batch: Callable[[DataFrame, str], None], checkpoint: str) -> None:
+    """Run ``load_batch`` on each micro-batch with an id that only a replay of the batch repeats."""
+    started, query = threading.Event(), []
+
+    def with_id(batch: DataFrame, number: int) -> None:
+        started.wait()
+        load_batch(batch, f"{query[0].id}-{number}")
+
+    writer = stream.writeStream.foreachBatch(with_id).option("checkpointLocation", checkpoint)
+    query.append(writer.trigger(availableNow=True).start())
+    started.set()
+    query[0].awaitTermination()
 
 
 def _log(store: Warehouse, rows: list[tuple]) -> None:
@@ -77,7 +88,7 @@ def stream_resources(
         if spec.name not in landing:
             continue
 
-        def load_batch(batch: DataFrame, batch_id: int, spec: ResourceSpec = spec) -> None:
+        def load_batch(batch: DataFrame, batch_id: str, spec: ResourceSpec = spec) -> None:
             ts = clock()
             cands = spec.candidates(batch, keep=("record_seq",))
             extracted = cands.count()
@@ -85,7 +96,7 @@ def stream_resources(
                 spec, cands, load_id=batch_id, run_ts=ts, keep_null_keys=False, with_lineage=True
             )
             if after_write is not None:
-                after_write(spec.name, batch_id)
+                after_write(spec.name)
             _log(store, [(ts.replace(microsecond=0), spec.name, extracted, loaded, "success")])
 
         reader = (
@@ -93,17 +104,17 @@ def stream_resources(
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing[spec.name])
         )
-        _run(reader.writeStream.foreachBatch(load_batch), os.path.join(checkpoint, spec.name))
-    return stored_lineage(store)
+        _run(reader, load_batch, os.path.join(checkpoint, spec.name))
+    return stored_lineage(store, [spec for spec in RESOURCES if spec.name in landing])
 
 
-def stored_lineage(store: Warehouse) -> DataFrame:
+def stored_lineage(store: Warehouse, specs: Sequence[ResourceSpec] = RESOURCES) -> DataFrame:
     """(table_name, record_id, record_seq) of the rows streamed into ``store``."""
     parts = [
         store.lineage(spec.name).select(
             F.lit(spec.name).alias("table_name"), "record_id", "record_seq"
         )
-        for spec in RESOURCES
+        for spec in specs
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -111,7 +122,7 @@ def stored_lineage(store: Warehouse) -> DataFrame:
     return out
 
 
-def _write_stats(store: Warehouse, rows: list[tuple], batch_id: int) -> None:
+def _write_stats(store: Warehouse, rows: list[tuple], batch_id: str) -> None:
     df = store.spark.createDataFrame([(*r, batch_id) for r in rows], STATS_SCHEMA)
     store._overwrite_partition(df.coalesce(1), os.path.join(store.root, "_stream_stats"))
 
@@ -126,18 +137,14 @@ def stream_stats(store: Warehouse) -> DataFrame:
     )
 
 
-def _load_types(store, resources: DataFrame, part_col: str, order, batch_id, ts, bad) -> None:
+def _load_types(store, resources: DataFrame, order, batch_id, ts, bad) -> None:
     """Load each type of a parsed micro-batch; record per-type counts for the batch."""
     rows = []
-    resources = resources.persist()
-    try:
-        for spec in RESOURCES:
-            cands = spec.candidates(resources.where(C(part_col) == spec.resource_type), keep=order)
-            extracted = cands.count()
-            loaded = store.load(spec, cands, load_id=batch_id, run_ts=ts, order=order)
-            rows.append((spec.name, extracted, loaded, bad.get(spec.resource_type, 0)))
-    finally:
-        resources.unpersist()
+    for spec in RESOURCES:
+        cands = spec.candidates(bundles.typed(resources, spec, order), keep=order)
+        extracted = cands.count()
+        loaded = store.load(spec, cands, load_id=batch_id, run_ts=ts, order=order)
+        rows.append((spec.name, extracted, loaded, bad.get(spec.resource_type, 0)))
     _write_stats(store, rows, batch_id)
     _log(store, [(ts.replace(microsecond=0), r[0], r[1], r[2], "success") for r in rows])
 
@@ -157,9 +164,9 @@ def stream_search_pages(
     """
     store.create_tables()
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
+    def load_batch(batch: DataFrame, batch_id: str) -> None:
         ts = clock()
-        parsed = bundles.parse_pages(batch)
+        parsed = bundles.parse_pages(batch).drop("body").checkpoint()  # each page is parsed once
         bad_df = parsed.where(C("reason").isNotNull())
         store._overwrite_partition(
             bad_df.select("page_seq", "search_id", "resource_type", "page_no", "http_status", "reason")
@@ -167,16 +174,14 @@ def stream_search_pages(
             os.path.join(store.root, "bad_pages"),
         )
         bad = {r[0]: r[1] for r in bad_df.groupBy("resource_type").count().collect()}
-        entries = bundles.page_entries(batch).withColumnRenamed("resourceType", "_type") \
-            .withColumn("resourceType", C("_type"))
-        _load_types(store, entries, "_type", ("page_seq", "entry_pos"), batch_id, ts, bad)
+        _load_types(store, bundles.entries_of(parsed), ("page_seq", "entry_pos"), batch_id, ts, bad)
 
     reader = (
         spark.readStream.schema(SEARCH_PAGES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(pages_dir)
     )
-    _run(reader.writeStream.foreachBatch(load_batch), os.path.join(checkpoint, "search_pages"))
+    _run(reader, load_batch, os.path.join(checkpoint, "search_pages"))
     totals = stream_stats(store)
     status = F.when(C("bad_pages") == 0, F.lit("success")).otherwise(
         F.concat(F.lit("partial: "), C("bad_pages").cast("string"), F.lit(" bad pages"))
@@ -198,32 +203,25 @@ def stream_export_lines(
     """
     store.create_tables()
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
+    def load_batch(batch: DataFrame, batch_id: str) -> None:
         ts = clock()
-        classified = ndjson.classify_lines(batch).persist()
-        try:
-            store._overwrite_partition(
-                classified.where(C("reason").isNotNull())
-                .select(*ndjson.ARRIVAL, "reason")
-                .withColumn("load_id", F.lit(batch_id)),
-                os.path.join(store.root, "quarantine"),
-            )
-            accepted = classified.where(C("reason").isNull()).select(*ndjson.ARRIVAL, "r.*") \
-                .withColumn("_type", C("resourceType"))
-            _load_types(store, accepted, "_type", ndjson.ARRIVAL, batch_id, ts, {})
-        finally:
-            classified.unpersist()
+        classified = ndjson.classify_lines(batch).drop("line").checkpoint()  # each line is parsed once
+        store._overwrite_partition(
+            classified.where(C("reason").isNotNull()).select(*ndjson.ARRIVAL, "reason").withColumn("load_id", F.lit(batch_id)),
+            os.path.join(store.root, "quarantine"),
+        )
+        _load_types(store, classified.where(C("reason").isNull()), ndjson.ARRIVAL, batch_id, ts, {})
 
     reader = (
         spark.readStream.schema(EXPORT_LINES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(lines_dir)
     )
-    _run(reader.writeStream.foreachBatch(load_batch), os.path.join(checkpoint, "export_lines"))
+    _run(reader, load_batch, os.path.join(checkpoint, "export_lines"))
     return stream_stats(store).select("resource", "records_extracted", "records_loaded")
 
 
 def quarantined(store: Warehouse) -> DataFrame:
     """Lines set aside by the export-line stream: export_id, file_name, line_no, reason."""
-    schema = "export_id string, file_name string, line_no bigint, reason string, load_id bigint"
+    schema = "export_id string, file_name string, line_no bigint, reason string, load_id string"
     return store.spark.read.schema(schema).parquet(os.path.join(store.root, "quarantine")).drop("load_id")

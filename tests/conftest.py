@@ -10,11 +10,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from carelake.session import configure
 
 
-def data_dir(scale: str) -> str:
-    """Folder of landing tables at a scale ('sf0.01', 'odd', ...), from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -13,8 +13,7 @@ from carelake.plans import etl
 from carelake.plans.warehouse import Warehouse
 from carelake.resources import PATIENTS, RESOURCES
 from carelake.sources import bundles, ndjson
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 T1 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2027, 1, 2, 12, 30, 15, 999, tzinfo=dt.timezone.utc)
@@ -84,6 +83,88 @@ def test_landing_day_replay_sums_to_one_batch_load(spark, workdir):
     assert store.read("patients").count() == total
 
 
+def _patients(*ids):
+    """Landed patients made up for the test."""
+    return [(i, pid, "Patient", "female") for i, pid in enumerate(ids)]
+
+
+def _landed_patients(spark, *ids):
+    rows = spark.createDataFrame(_patients(*ids), "record_seq long, id string, resourceType string, gender string")
+    empty = spark.createDataFrame([], PATIENTS.landing_schema)
+    return {"patients": lambda: empty.unionByName(rows, allowMissingColumns=True)}
+
+
+def _ids(store):
+    return sorted(r[0] for r in store.read("patients").select("patient_id").collect())
+
+
+def test_a_run_stopped_before_its_log_loses_no_rows_to_the_next(spark, workdir, monkeypatch):
+    store = Warehouse(spark, os.path.join(workdir, "store"))
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "append_runs", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            etl.run_etl(store, _landed_patients(spark, "a", "b"), T1, specs=[PATIENTS])
+    etl.run_etl(store, _landed_patients(spark, "b", "c"), T2, specs=[PATIENTS])
+    assert _ids(store) == ["a", "b", "c"]
+
+
+def test_streams_with_new_checkpoints_add_to_a_filled_store(spark, workdir):
+    from carelake.streaming.ingest import stream_resources
+
+    store = Warehouse(spark, os.path.join(workdir, "store"))
+    etl.run_etl(store, _landed_patients(spark, "a"), T1, specs=[PATIENTS])
+    for n, ids in enumerate((["a", "b"], ["b", "c"], ["d"])):
+        _landed_patients(spark, *ids)["patients"]().write.parquet(f"{workdir}/landed{n}")
+        stream_resources(spark, {"patients": f"{workdir}/landed{n}"}, store, f"{workdir}/checkpoint{n}")
+    assert _ids(store) == ["a", "b", "c", "d"]
+
+
+def test_odd_records_cost_no_others(spark, workdir):
+    """Search pages and lines made up for the test: other types, a mistyped field, joined objects."""
+    from carelake.plans.ingest import ingest_search_pages
+
+    entries = [{"resource": {"resourceType": "Organization", "id": "o", "name": "Acme"}},
+               {"resource": {"resourceType": "Location", "id": "l", "address": {"city": "X"}}}, 7, {"fullUrl": "u"},
+               {"resource": {"resourceType": "Patient", "id": "p1", "name": "Acme", "gender": "male"}},
+               {"resource": {"resourceType": "Patient", "id": 2, "gender": "female"}}]
+    page = json.dumps({"resourceType": "Bundle", "entry": entries})
+    pages = spark.createDataFrame(
+        [(1, "s", "Patient", 0, 200, page), (2, "s", "Patient", 1, 200, page + page), (3, "s", "Patient", 2, 200, page + " x")],
+        "page_seq long, search_id string, resource_type string, page_no int, http_status int, body string")
+    assert [(r.page_seq, r.entry_pos, r.resource_type, r.resource_id) for r in bundles.bundle_scan(pages).collect()] == [
+        (1, 0, "Organization", "o"), (1, 1, "Location", "l"), (1, 4, "Patient", "p1"), (1, 5, "Patient", "2")]
+    store = Warehouse(spark, os.path.join(workdir, "store"))
+    log = {r["resource"]: r for r in ingest_search_pages(store, pages, T1).collect()}
+    assert (log["patients"]["records_loaded"], log["patients"]["status"]) == (2, "partial: 2 bad pages")
+    assert {(r.patient_id, r.gender) for r in store.read("patients").collect()} == {("p1", "male"), ("2", "female")}
+    lines = [json.dumps(e["resource"]) for e in entries if isinstance(e, dict) and "resource" in e]
+    rows = spark.createDataFrame([("e", "f", i, x) for i, x in enumerate([*lines, lines[3] * 2, "  ", "[1]"])], "export_id string, file_name string, line_no long, line string")
+    assert {r.line_no: r.reason for r in ndjson.quarantine(rows).collect()} == {
+        0: "unsupported_type", 1: "unsupported_type", 4: "unparseable", 5: "empty", 6: "unparseable"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_searches_are_followed_to_their_end(spark, scale):
+    from carelake.plans import jobs
+
+    base = data_dir(scale)
+    answer = {}
+    for r in sorted(pq.read_table(f"{base}/server_responses.parquet").to_pylist(), key=lambda r: r["response_seq"]):
+        answer.setdefault(r["url"], r)
+    want = []
+    for search in pq.read_table(f"{base}/server_searches.parquet").to_pylist():
+        url, seen = search["url"], set()
+        while url in answer and url not in seen and _py_page_status(answer[url]) is None:
+            body = json.loads(answer[url]["body"])
+            for i, e in enumerate(body.get("entry") or []):
+                if isinstance(e.get("resource"), dict):
+                    rid = e["resource"].get("id")
+                    want.append((search["search_seq"], len(seen), i, answer[url]["response_seq"], e["resource"].get("resourceType"), None if rid is None else str(rid)))
+            seen.add(url)
+            url = next((x.get("url") for x in body.get("link") or [] if x.get("relation") == "next"), None)
+    assert sorted(map(tuple, jobs.paged_search_scan(spark, base).collect()), key=str) == sorted(want, key=str)
+
+
 def _py_page_status(row):
     if row["http_status"] != 200:
         return "http_error"

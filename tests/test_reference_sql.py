@@ -4,8 +4,7 @@ import pytest
 
 from carelake.plans import jobs
 from carelake.sql import oracle_queries
-from compare import assert_same, duckdb_rows
-from conftest import data_dir
+from compare import assert_same, data_dir, duckdb_rows
 
 JOBS = {
     "flatten_patients": jobs.flatten_patients,

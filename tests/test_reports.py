@@ -10,8 +10,7 @@ import pytest
 from carelake.operators import reports
 from carelake.plans import etl, jobs
 from carelake.plans.warehouse import Warehouse
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 
 T1 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
