@@ -189,10 +189,12 @@ class Lattices:
         self.starts.update(zip(words, (rank[np.cumsum(sizes) - sizes] + self.nodes).tolist()))
         self.nodes, self.edges = self.nodes + len(codes), self.edges + len(piece)
 
-    def siblings(self, edge: int) -> np.ndarray:
-        """All edges of the node that an edge leaves."""
-        node = int(np.searchsorted(self.first[: self.nodes], edge, side="right")) - 1
-        return np.arange(self.first[node], self.first[node + 1] if node + 1 < self.nodes else self.edges)
+    def others(self, closed: list[int]) -> tuple[list[int], list[float]]:
+        """The edges beside those closed that leave the same node, and their chances."""
+        node = int(self.first[: self.nodes].searchsorted(closed[0], side="right")) - 1
+        end = self.first[node + 1] if node + 1 < self.nodes else self.edges
+        free = [x for x in range(int(self.first[node]), int(end)) if x not in closed]
+        return free, [math.exp(self.logs[x]) for x in free]
 
     def dive(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Segment words from these nodes on at random: all edges taken in order, and how many for each word."""
@@ -262,14 +264,14 @@ class Search:
         logs = self.lattices.logs[edges]
         total = np.cumsum(logs)
         self.found.append((self.lattices.vocabulary.spell(self.lattices.piece[edges]), float(total[-1]) if len(total) else 0.0))
-        near = min(len(edges), step + 64)
+        near = min(len(edges), step + 192)
+        left = sum(self.lattices.others([int(edges[step]), *closed[step]])[1]) if closed else 0.0
         while True:
             before = total[:near] - logs[:near]
             others = -np.expm1(logs[:near])
             others[others < 1e-15] = 0
             if closed:
-                free = self.lattices.siblings(edges[step])
-                others[step] = np.exp(self.lattices.logs[free[~np.isin(free, [edges[step], *closed[step]])]]).sum()
+                others[step] = left
             with np.errstate(divide="ignore"):
                 location = before + np.log(others)
             location[:step] = -np.inf
@@ -291,10 +293,9 @@ class Search:
         step = int(source.maxima.argmax())
         source.maxima[step] = -np.inf  # what else leaves there now belongs to the new path
         closed = [int(source.edges[step]), *source.closed.get(step, [])]
-        free = self.lattices.siblings(source.edges[step])
-        free = free[~np.isin(free, closed)]
-        sums = np.cumsum(np.exp(self.lattices.logs[free]))
-        edge = free[np.searchsorted(sums, sums[-1] * draws(self.seed, (1 << 22) + len(self.found)))]
+        free, chances = self.lattices.others(closed)
+        sums = np.cumsum(chances)
+        edge = free[int(sums.searchsorted(sums[-1] * draws(self.seed, (1 << 22) + len(self.found))))]
         word = source.words[step]
         self.begun = (np.append(source.edges[:step], edge), source.words[: step + 1], step, {step: closed})
         self.wanted = np.append(self.lattices.after[edge], self.starts[word + 1 :])
