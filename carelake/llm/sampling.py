@@ -30,7 +30,7 @@ from carelake.llm.texts import map_texts
 
 SPACE = "▁"
 #: Edges of word lattices that a task keeps before it starts afresh.
-KEPT_EDGES = 4_000_000
+KEPT_EDGES = 1_500_000
 
 
 def extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -384,7 +384,7 @@ def sample_segmentations(
         return [pa.ListArray.from_arrays(ends([len(x.found) for x in searches]), struct)]
 
     read = documents.select(F.col(id_column), F.xxhash64(F.col(id_column)).alias("_key"), F.col(text_column))
-    return map_texts(read, run, kind, inputs=2).select(id_column, F.inline("found"))
+    return map_texts(read, run, kind, inputs=2, max_bytes=1 << 20).select(id_column, F.inline("found"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, pieces_column: str = "pieces", text_column: str = "text") -> DataFrame:
