@@ -92,11 +92,16 @@ def fit(
     languages = sorted({x[1] for x in sample})
     if not sample:
         return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32))
-    known = unit(np.stack([np.unpackbits(np.frombuffer(x[2], np.uint8), count=DIMENSIONS) for x in sample]))
+
+    def rows(chosen: list[tuple]) -> np.ndarray:
+        return unit(np.stack([np.unpackbits(np.frombuffer(x[2], np.uint8), count=DIMENSIONS) for x in chosen]))
+
     wanted = np.where(np.array([x[1] for x in sample])[:, None] == np.array(languages), 1.0, -1.0)
-    picked = known[np.random.default_rng(0).permutation(len(known))[:landmarks]]
-    between, among = (known @ picked.T).astype(np.float64), (picked @ picked.T).astype(np.float64)
-    system = between.T @ between + len(known) * ridge * among + 1e-6 * np.eye(len(picked))
+    picked = rows([sample[i] for i in np.random.default_rng(0).permutation(len(sample))[:landmarks]])
+    # Unpacked in blocks, the sample takes little of the driver's memory.
+    between = np.concatenate([rows(sample[i : i + 128]) @ picked.T for i in range(0, len(sample), 128)]).astype(np.float64)
+    among = (picked @ picked.T).astype(np.float64)
+    system = between.T @ between + len(sample) * ridge * among + 1e-6 * np.eye(len(picked))
     return LanguageModel(languages, (picked.T @ np.linalg.solve(system, between.T @ wanted)).astype(np.float32))
 
 
