@@ -95,20 +95,34 @@ def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime)
         _drop_staging(store, path)
 
 
-def ingest_searches(store: Warehouse, searches: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Load every resource that server searches find, each search followed to its end.
-
-    ``responses`` holds the server's answers (url, response_seq, http_status, body), recorded or fetched
-    with ``fhir_server.fetch_searches``. Searches that broke off keep what they found and are reported in the
-    ``broken_searches`` table; a type's status counts those that searched for it. Returns the run-log rows.
-    """
+def _ingest_found(store: Warehouse, found: DataFrame, breaks: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Load found resources, and report the searches that broke off in the ``broken_searches`` table."""
     store.create_tables()
-    visits, breaks = server_pages.follow_searches(searches, responses)
     breaks.write.mode("append").parquet(os.path.join(store.root, "broken_searches"))
     counts = {r["resource_type"]: r["count"] for r in breaks.groupBy("resource_type").count().collect()}
-    found = server_pages.found_resources(visits).where(C("resourceType").isin(*SUPPORTED_TYPES))
+    found = found.where(C("resourceType").isin(*SUPPORTED_TYPES)).select(*SEARCH_ORDER, "resourceType", "resource")
     path = _stage(store, found.withColumn("_kind", C("resourceType")), "searches", "_kind")
     try:
-        return _load_staged(store, store.spark.read.parquet(path), SEARCH_ORDER, run_ts, partial_status(counts))
+        staged = store.spark.read.schema(found.schema).parquet(path)
+        return _load_staged(store, staged, SEARCH_ORDER, run_ts, partial_status(counts))
     finally:
         _drop_staging(store, path)
+
+
+def ingest_searches(store: Warehouse, searches: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Load every resource that server searches find in recorded answers, each search followed to its end.
+
+    ``searches`` has search_seq, resource_type and url; ``responses`` has url, response_seq, http_status and
+    body. Searches that broke off keep what they found; a type's status counts those that searched for it.
+    Returns the run-log rows.
+    """
+    visits, breaks = server_pages.follow_searches(searches, responses)
+    return _ingest_found(store, server_pages.found_resources(visits), breaks, run_ts)
+
+
+def ingest_fetched(store: Warehouse, fetched: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Load what a live server returned: the rows of the ``fhir_search`` source, which are fetched once."""
+    rows = server_pages.saved(fetched.withColumnRenamed("search_no", "search_seq"), "fetched")
+    breaks = rows.where(C("error").isNotNull()).select(
+        "search_seq", F.regexp_extract("search", r"^\w+", 0).alias("resource_type"), C("search").alias("url"), C("error").alias("reason"))
+    return _ingest_found(store, rows.where(C("resource").isNotNull()).withColumnRenamed("resource_type", "resourceType"), breaks, run_ts)

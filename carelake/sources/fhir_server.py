@@ -9,17 +9,17 @@ Disjoint searches (for example one per ``_lastUpdated`` slice) run in parallel.
 
 A failed page (non-200 status, unreadable body) ends its chain with one row
 whose ``resource`` is NULL and whose ``http_status`` and ``error`` say why, so
-the rows read before it stay usable. The resource is kept as JSON text; parse
-it with ``sources.bundles.parse_object`` and the union resource schema, and
-load it with the arrival order (search_no, page_no, entry_pos).
+the rows read before it stay usable. The resource is kept as JSON text;
+``plans.ingest.ingest_fetched`` loads it into a store.
 
-Options: ``base_url`` (required), ``searches`` (comma-separated, required),
+Options: ``base_url`` (required), ``searches`` (one per line, required),
 ``page_size`` (default 20), ``max_records`` (per search, default none) and
 ``timeout`` (seconds, default 30).
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import urllib.error
 import urllib.request
@@ -32,17 +32,19 @@ SCHEMA = (
     "resource_type string, resource_id string, resource string, error string"
 )
 # transport(url, timeout) -> (http_status, body text or None)
-Transport = Callable[[str, float], tuple[int, str | None]]
+Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str | None]:
-    """GET a FHIR JSON page; returns (status, body)."""
+def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
+    """GET a FHIR JSON page; returns (status, body), both None if there was no answer."""
     req = urllib.request.Request(url, headers={"Accept": "application/fhir+json"})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", "replace") if err.fp else None
+    except (OSError, http.client.HTTPException):  # refused, timed out or cut off
+        return None, None
 
 
 class SearchPartition(InputPartition):
@@ -60,7 +62,7 @@ def first_url(base_url: str, search: str, page_size: int) -> str:
 class FhirSearchReader(DataSourceReader):
     def __init__(self, options: dict, transport: Transport = http_get):
         self.base_url = options["base_url"]
-        self.searches = [s.strip() for s in options["searches"].split(",") if s.strip()]
+        self.searches = [s.strip() for s in options["searches"].splitlines() if s.strip()]
         self.page_size = int(options.get("page_size", 20))
         cap = options.get("max_records")
         self.max_records = int(cap) if cap not in (None, "") else None

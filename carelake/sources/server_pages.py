@@ -3,7 +3,7 @@
 A search begins at a url and goes on along its pages' ``next`` links. Which page
 follows which is a property of the answers alone, so all searches are followed
 together by pointer jumping: after k joins every search has taken 2^k steps. A
-live server is recorded first (see ``fhir_server``), then read the same way.
+live server is read by ``fhir_server`` instead, one task per search.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from carelake.sources import bundles
 C = F.col
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write df into the shared work folder and read it back, which cuts its lineage."""
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -30,7 +31,7 @@ def answers(responses: DataFrame) -> DataFrame:
     parsed = bundles.parse_pages(responses.join(first.select("response_seq"), "response_seq", "left_semi"))
     links = F.transform("bundle.link", lambda x: F.from_json(x, "relation string, url string", STRICT_JSON_OPTIONS))
     following = F.get(F.filter(links, lambda x: x.relation == "next"), F.lit(0)).getField("url")
-    return _saved(parsed.select("url", "response_seq", "reason", "bundle", following.alias("next_url")), "server-answers")
+    return saved(parsed.select("url", "response_seq", "reason", "bundle", following.alias("next_url")), "server-answers")
 
 
 def follow_searches(searches: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,17 +43,17 @@ def follow_searches(searches: DataFrame, responses: DataFrame) -> tuple[DataFram
     """
     pages = answers(responses)
     jump = pages.where(C("next_url").isNotNull() & C("reason").isNull()).select("url", C("next_url").alias("to"))
-    reached = _saved(searches.select("search_seq", "resource_type", "url", F.lit(0).alias("page_no")), "server-visits")
+    reached = saved(searches.select("search_seq", "resource_type", "url", F.lit(0).alias("page_no")), "server-visits")
     steps, known = 1, reached.count()
     while True:
         ahead = reached.join(jump, "url").select("search_seq", "resource_type", C("to").alias("url"), (C("page_no") + steps).alias("page_no"))
         # A url that a search meets again is where it ends; its first visit counts.
-        reached = _saved(reached.unionByName(ahead).groupBy("search_seq", "resource_type", "url").agg(F.min("page_no").alias("page_no")), "server-visits")
+        reached = saved(reached.unionByName(ahead).groupBy("search_seq", "resource_type", "url").agg(F.min("page_no").alias("page_no")), "server-visits")
         now = reached.count()
         if now == known:
             break
         known, steps = now, 2 * steps
-        jump = _saved(jump.alias("a").join(jump.alias("b"), C("a.to") == C("b.url")).select("a.url", "b.to"), "server-jumps")
+        jump = saved(jump.alias("a").join(jump.alias("b"), C("a.to") == C("b.url")).select("a.url", "b.to"), "server-jumps")
     visits = reached.join(pages, "url", "left")
     breaks = visits.where(C("response_seq").isNull() | C("reason").isNotNull()).select(
         "search_seq", "resource_type", "url", F.coalesce("reason", F.lit("no_answer")).alias("reason"))

@@ -36,6 +36,8 @@ def test_normalize_date(spark):
         None: None,
         "2024-02-29": "2024-02-29",
         "2023-02-29T00:00:00": "2023-02-29",
+        "2024-3-5\n": "2024-3-5\n",
+        "2024-3-5t10:00": "2024-3-5t1",
     }
     got = _apply(spark, list(cases), normalize_date)
     assert got == list(cases.values())
@@ -98,3 +100,9 @@ def test_rounding_on_exact_binary_value(spark):
         even = _apply(spark, values, lambda c: round_half_even(c, digits), "double")
         assert up == [float(Decimal(v).quantize(q, ROUND_HALF_UP)) for v in values]
         assert even == [float(Decimal(v).quantize(q, ROUND_HALF_EVEN)) for v in values]
+
+
+def test_odd_endings_and_infinite_values(spark):
+    assert _apply(spark, ["caf\u00c3\u00a9\u2028", "x\u2029"], fix_encoding) == ["caf\u00c3\u00a9\u2028", "x\u2029"]
+    inf = float("inf")
+    assert _apply(spark, [inf, -inf, None, 1.25], lambda c: round_half_up(c, 1), "double") == [inf, -inf, None, 1.3]
