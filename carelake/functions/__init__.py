@@ -7,7 +7,7 @@ from carelake.functions.clinical import (
     first,
     month_key,
 )
-from carelake.functions.dates import normalize_date, utc_day
+from carelake.functions.dates import full_date, normalize_date, utc_day
 from carelake.functions.numbers import (
     ratio_percent,
     round_half_even,
@@ -32,6 +32,7 @@ __all__ = [
     "default_unknown",
     "first",
     "fix_encoding",
+    "full_date",
     "lower_strip",
     "month_key",
     "normalize_date",

@@ -32,6 +32,11 @@ def normalize_date(c: Column) -> Column:
     )
 
 
+def full_date(c: Column) -> Column:
+    """The calendar day of a text written exactly as ``yyyy-MM-dd``; NULL for any other text."""
+    return F.try_to_date(F.when(c.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), c), "yyyy-MM-dd")
+
+
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

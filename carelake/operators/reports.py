@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from carelake.functions import age_group, month_key, ratio_percent, round_half_even, round_half_up
 
 C = F.col
-DEFAULT_AS_OF_YEAR = 2025
 
 
 def _count_if(cond) -> F.Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
+def _year(as_of_year: int | None) -> F.Column:
+    return F.year(F.current_date()) if as_of_year is None else F.lit(as_of_year)
+
+
 def patient_demographics(patients: DataFrame) -> DataFrame:
     """Patients per gender with each gender's share of all counted patients (1 dp)."""
     counts = patients.where(C("gender").isNotNull()).groupBy("gender").agg(
@@ -37,17 +40,17 @@ def patient_demographics(patients: DataFrame) -> DataFrame:
     ).orderBy(C("total_patients").desc(), C("gender").asc())
 
 
-def with_age_group(patients: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """patient_id, birth_date and the age band as of ``as_of_year``."""
+def with_age_group(patients: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """patient_id, birth_date and the age band as of ``as_of_year``, by default the current year."""
     return patients.select(
-        "patient_id", "birth_date", age_group(C("birth_date"), as_of_year).alias("age_group")
+        "patient_id", "birth_date", age_group(C("birth_date"), _year(as_of_year)).alias("age_group")
     )
 
 
-def age_distribution(patients: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """Patients per age band; bands without patients are absent."""
+def age_distribution(patients: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Patients per age band as of a year, by default the current one; bands without patients are absent."""
     return (
-        patients.groupBy(age_group(C("birth_date"), as_of_year).alias("age_group"))
+        patients.groupBy(age_group(C("birth_date"), _year(as_of_year)).alias("age_group"))
         .agg(F.count(F.lit(1)).alias("total_patients"))
         .orderBy(C("total_patients").desc(), C("age_group").asc())
     )

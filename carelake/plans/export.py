@@ -61,7 +61,7 @@ def export_reports(store: Warehouse, folder: str) -> DataFrame:
     counted = []
     for name, df in files.items():
         path = write_single_csv(df, folder, name)
-        back = spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(path)
+        back = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(df.schema).csv(path)
         counted.append(back.agg(F.count(F.lit(1)).alias("data_rows")).select(
             F.lit(name).alias("file_name"), "data_rows"))
     out = counted[0]

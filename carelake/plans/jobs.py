@@ -17,7 +17,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import audits, reports
+from carelake.operators import audits, patient_views, reports
+from carelake.operators.corrections import missed_corrections as corrections_of
 from carelake.operators.dedup import first_versions, new_rows
 from carelake.plans import etl, ingest
 from carelake.plans.export import export_reports
@@ -36,6 +37,12 @@ UTC = dt.timezone.utc
 RUN_TS = dt.datetime(2027, 1, 1, tzinfo=UTC)
 # A second, later clock for the repeated run.
 SECOND_RUN_TS = dt.datetime(2027, 1, 2, tzinfo=UTC)
+# Clocks of three loads into one store, which tell their rows apart.
+SHARED_STORE_CLOCKS = {
+    "export_lines": dt.datetime(2027, 1, 1, tzinfo=UTC),
+    "search_pages": dt.datetime(2027, 1, 2, tzinfo=UTC),
+    "resource_tables": dt.datetime(2027, 1, 3, tzinfo=UTC),
+}
 # Year the age bands are computed for.
 AS_OF_YEAR = 2025
 # Landings from this instant on form the "new batch" of the anti-join job.
@@ -304,6 +311,53 @@ def stream_export_lines(spark, base_dir):
     return _stream(streaming.stream_export_lines, spark, f"{base_dir}/export_lines*.parquet")
 
 
+def shared_store_load(spark, base_dir):
+    """Load export lines, a stream of search pages and the landed tables into one store, one after another.
+
+    Returns table_name, record_id and source, the load that stored the row, for every stored row.
+    """
+    root = fresh_dir(spark, "shared")
+    store, clocks = Warehouse(spark, os.path.join(root, "store")), SHARED_STORE_CLOCKS
+    etl.require_success(ingest.ingest_export_lines(store, _lines(spark, base_dir), clocks["export_lines"]))
+    streaming.stream_search_pages(
+        spark, f"{base_dir}/search_pages*.parquet", store, os.path.join(root, "checkpoint"), clock=lambda: clocks["search_pages"])
+    etl.require_success(etl.run_etl(store, etl.landing_sources(spark, base_dir), clocks["resource_tables"]))
+    source = F.coalesce(*[F.when(C("loaded_at") == F.lit(at).cast("timestamp"), F.lit(name)) for name, at in clocks.items()])
+    return _union(
+        store.read(s.name).select(F.lit(s.name).alias("table_name"), C(s.key).alias("record_id"), source.alias("source"))
+        for s in RESOURCES)
+
+
+# -- patient views and corrections ------------------------------------------------------
+def latest_lab_results(spark, base_dir):
+    """Each patient's latest result of every lab test, with the value before it."""
+    return patient_views.latest_lab_results(_planned(spark, base_dir, OBSERVATIONS, (
+        "observation_id", "patient_id", "display", "value", "unit", "is_abnormal", "effective_date")))
+
+
+def patient_overview(spark, base_dir):
+    """Each patient's numbers of stored records, patients missing from the store included."""
+    return patient_views.patient_overview(
+        _planned(spark, base_dir, PATIENTS, ("patient_id", "full_name")),
+        _planned(spark, base_dir, OBSERVATIONS, ("patient_id", "is_abnormal")),
+        _planned(spark, base_dir, MEDICATIONS, ("patient_id", "status")),
+        _planned(spark, base_dir, ENCOUNTERS, ("patient_id", "start")))
+
+
+def observations_per_encounter(spark, base_dir):
+    """Observations taken during each stored encounter."""
+    return patient_views.observations_per_encounter(
+        _planned(spark, base_dir, ENCOUNTERS, ("encounter_id", "patient_id", "class", "start", "end")),
+        _planned(spark, base_dir, OBSERVATIONS, ("patient_id", "effective_date", "is_abnormal")))
+
+
+def missed_corrections(spark, base_dir):
+    """Stored records whose latest landed version differs from the stored first one."""
+    return _union(
+        corrections_of(s.candidates(_landed(spark, base_dir, s)), s.key).select(F.lit(s.name).alias("resource"), "*")
+        for s in RESOURCES)
+
+
 # -- reports ---------------------------------------------------------------------------
 def _planned(spark, base_dir, spec, columns=None):
     return etl.planned_store(_landed(spark, base_dir, spec), spec, RUN_TS, columns)
