@@ -30,7 +30,7 @@ from carelake.llm.texts import map_texts
 
 SPACE = "▁"
 #: Edges of word lattices that a task keeps before it starts afresh.
-KEPT_EDGES = 1_500_000
+KEPT_EDGES = 2_500_000
 
 
 def extend(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -60,16 +60,22 @@ class Vocabulary:
         names = [pieces[i] for i in normal]
         if any(SPACE in p.lstrip(SPACE) or "\n" in p and p != "\n" for p in names):
             raise ValueError("the vocabulary has pieces that cross words")
-        self.tables = []  # for each length: sorted hashes of the pieces, their ids and log probabilities
-        for length in range(1, max(map(len, names)) + 1):
+        # For each length: sorted hashes of the pieces, their ids and log probabilities, which of the hashes' first
+        # bits the pieces have, and which of them the beginnings of longer pieces have.
+        self.tables = []
+        longest = max(map(len, names))
+        begun = np.zeros((longest, 1 << 18), bool)
+        for length in range(1, longest + 1):
             chosen = [i for i, p in enumerate(names) if len(p) == length]
             hashes = np.zeros(len(chosen), np.uint64)
-            for column in zip(*(names[i] for i in chosen)):
+            for taken, column in enumerate(zip(*(names[i] for i in chosen))):
+                if taken:
+                    begun[taken - 1, hashes >> np.uint64(46)] = True
                 hashes = extend(hashes, np.array([ord(c) for c in column], np.uint32))
             order = np.argsort(hashes)
             maybe = np.zeros(1 << 18, bool)
             maybe[hashes >> np.uint64(46)] = True
-            self.tables.append((hashes[order], np.array(normal)[chosen][order], scores[chosen][order], maybe))
+            self.tables.append((hashes[order], np.array(normal)[chosen][order], scores[chosen][order], maybe, begun[length - 1]))
         self.raw = [p.replace(SPACE, " ").encode() for p in pieces]
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
@@ -81,14 +87,17 @@ class Vocabulary:
         own gets one that stands for its bytes: the byte's piece, or for several bytes -1 less the code.
         """
         found, places, hashes = [], np.arange(len(codes)), np.zeros(len(codes), np.uint64)
-        for length, (known, ids, scores, maybe) in enumerate(self.tables, 1):
+        for length, (known, ids, scores, maybe, begun) in enumerate(self.tables, 1):
             inside = left[places] >= length
             places, hashes = places[inside], hashes[inside]
             hashes = extend(hashes, codes[places + (length - 1)])
-            likely = np.flatnonzero(maybe[hashes >> np.uint64(46)])
+            bits = hashes >> np.uint64(46)
+            likely = np.flatnonzero(maybe[bits])
             at = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1) if len(known) else likely[:0]
             same = known[at] == hashes[likely[: len(at)]]
             found.append((places[likely[: len(at)][same]], ids[at[same]], scores[at[same]]))
+            longer = begun[bits]
+            places, hashes = places[longer], hashes[longer]
         bare = np.ones(len(codes), bool)
         bare[found[0][0]] = False
         bare = np.flatnonzero(bare)
@@ -127,13 +136,13 @@ class Lattices:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.first = np.zeros(1 << 16, np.int64)
+        self.piece, self.after, self.logs, self.sums = (np.zeros(1 << 18, t) for t in (np.int32, np.int32, np.float64, np.float64))
         self.clear()
 
     def clear(self) -> None:
         self.starts: dict[str, int] = {}
         self.nodes, self.edges = 1, 1  # node 0 ends every word
-        self.first = np.zeros(1 << 16, np.int64)
-        self.piece, self.after, self.logs, self.sums = (np.zeros(1 << 18, t) for t in (np.int32, np.int32, np.float64, np.float64))
 
     def store(self, name: str, at: int, values: np.ndarray) -> None:
         array = getattr(self, name)
