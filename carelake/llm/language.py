@@ -80,8 +80,12 @@ def fit(
     ).where(F.col(id_column).isNotNull() & F.col(language_column).isNotNull())
     if training is not None:
         labelled = labelled.where(training)
-    order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = saved(labelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language), "language-sample")
+    # The first of each group of partitions, then the first of those: a language's rows never meet in one task.
+    chosen = labelled.withColumn("part", F.spark_partition_id() % 64)
+    for group in (["language", "part"], ["language"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    chosen = saved(chosen, "language-sample")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
         chosen.select("id", "language").distinct(), "id").select("id", "language", "text").where(F.col("text").rlike(r"\p{L}"))
 

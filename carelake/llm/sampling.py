@@ -79,6 +79,7 @@ class Vocabulary:
         self.raw = [p.replace(SPACE, " ").encode() for p in pieces]
         for byte, i in self.bytes.items():
             self.raw[i] = bytes([byte])
+        self.raw = pa.array(self.raw, pa.binary())
 
     def matches(self, codes: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each length the places where pieces begin, the pieces and their log probabilities.
@@ -112,9 +113,12 @@ class Vocabulary:
             return pieces
         return np.array([q for p in pieces.tolist() for q in ([p] if p >= 0 else [self.bytes[b] for b in chr(-1 - p).encode()])], np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of pieces, without the space that encoding puts in front."""
-        text = b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace")
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of an array of pieces, without the space that encoding puts in front."""
+        if not len(ids):
+            return ""
+        _, ends, joined = self.raw.take(pa.array(ids)).buffers()  # Arrow keeps the pieces' bytes end to end
+        text = joined.to_pybytes()[: np.frombuffer(ends, np.int32)[len(ids)]].decode(errors="replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -383,7 +387,7 @@ def sample_segmentations(
     def run(keys: list[int], texts: list[str | None]) -> list:
         searches = sampler(keys, texts)
         decode = sampler.lattices.vocabulary.decode
-        rows = [(n, pieces, p, log_inclusion(p, x.bound), decode(pieces.tolist()) == (text or "").replace(SPACE, " "))
+        rows = [(n, pieces, p, log_inclusion(p, x.bound), decode(pieces) == (text or "").replace(SPACE, " "))
                 for x, text in zip(searches, texts) for n, (pieces, p) in enumerate(x.found, 1)]
         sample, pieces, logs, inclusion, exact = zip(*rows)
         ends = lambda sizes: pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
@@ -404,6 +408,6 @@ def decode_pieces(encoded: DataFrame, model_file: str, pieces_column: str = "pie
     def decoded(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = Vocabulary(model_bytes)
         for found in parts:
-            yield found.map(lambda x: None if x is None else vocabulary.decode(x.tolist()))
+            yield found.map(lambda x: None if x is None else vocabulary.decode(x))
 
     return encoded.withColumn(text_column, decoded(F.col(pieces_column))).drop(*({pieces_column} - {text_column}))
