@@ -81,7 +81,7 @@ def fit(
     if training is not None:
         labelled = labelled.where(training)
     # The first of each group of partitions, then the first of those: a language's rows never meet in one task.
-    chosen = labelled.withColumn("part", F.spark_partition_id() % 64)
+    chosen = labelled.withColumn("part", F.spark_partition_id() % 16)
     for group in (["language", "part"], ["language"]):
         order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
         chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
