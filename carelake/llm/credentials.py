@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 IDENTIFIER = re.compile(r"""(?ai)\b(?:client|account|user|tenant|access_?key)_?(?:id|name)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{4,}""")
 ENDPOINT = re.compile(r"(?ai)\b(?:https?|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|redis|amqps?|s3|sftp)://[^\s\"'<>]+")
-CANDIDATE = re.compile(r"(?a)(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: May follow the = of a NAME=value pair.
+CANDIDATE = re.compile(r"(?a)(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+#: Letters, each with those that often follow it in words and names.
+FOLLOWERS = (
+    "abcdgilmnprstuvy baeiloruy caehiklortu daeiou eacdefglmnprstvxy faefiortu gehinr haeiot iabcdefglmnoprstv kes ladeilostuy maeiops "
+    "nacdegiostuy obcdflmnoprstuvw paeiloprtuy qu racdegiklmnorstuy sacehiopstu taehiorstuwy ubcelmnprst vaei waehios xpt yor")
+COMMON_PAIRS = {x[0] + y for x in FOLLOWERS.split() for y in x[1:]}
+HEX_DIGITS = re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f-]+")
+#: Bits that a random-looking string has for each pair of characters, at least.
+RANDOM_BITS = 4.6
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -37,8 +47,24 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+@cache
+def _pair_bits(pair: str) -> float:
+    """About how many bits the second of two characters takes where words, names and numbers are expected."""
+    if pair.isalpha():
+        if pair[0].islower() and pair[1].isupper():
+            return 6.0
+        return 3.0 if pair.lower() in COMMON_PAIRS else 8.0
+    return 3.3 if pair.isdigit() else 7.0
+
+
 def _random_looking(value: str) -> bool:
-    return bool(re.search("[a-z]", value) and re.search("[A-Z]", value) and re.search("[0-9]", value)) and len(set(value)) >= 12
+    """Whether the characters are as hard to foretell as random ones: the mean entropy of pairs, in any alphabet."""
+    if len(set(value)) < 8:
+        return False
+    if HEX_DIGITS.fullmatch(value):  # no words are that long in these letters
+        return True
+    bits = [_pair_bits(part[i : i + 2]) for part in re.split("[^A-Za-z0-9]+", value) for i in range(len(part) - 1)]
+    return len(bits) >= 12 and sum(bits) >= RANDOM_BITS * len(bits)
 
 
 def _touches(spans: list[tuple[int, int]], start: int, end: int) -> bool:
