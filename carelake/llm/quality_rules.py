@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from carelake.llm.texts import map_texts
 
-#: (UTF-8 bytes up to which the band holds, least ratio, greatest ratio) for whole documents.
-BANDS = ((500, 0.0, 3.5), (2_000, 1.15, 4.0), (10_000, 1.25, 5.0), (50_000, 1.3, 6.0), (float("inf"), 1.3, 8.0))
-#: Size of a chunk in bytes, its least and greatest ratio, and the share of bad chunks that rejects a document.
-CHUNK, CHUNK_LIMITS, CHUNK_SHARE = 4_096, (1.25, 5.0), 0.3
+#: (UTF-8 bytes up to which the band holds, least ratio, greatest ratio) for whole documents. The least ratio lies
+#: between base64 (up to 1.26, 1.29, 1.32 and 1.33 in the bands from 501 bytes on) and prose (from 1.33, 1.43, 1.66
+#: and 2.0). Shorter prose may not shrink at all. Hexadecimal digits shrink as much as prose of some scripts.
+BANDS = ((500, 0.0, 3.5), (1_000, 1.29, 4.0), (2_000, 1.36, 4.0), (10_000, 1.5, 5.0), (50_000, 1.5, 6.0), (float("inf"), 1.5, 8.0))
+#: Size of a chunk in bytes, its least and greatest ratio (base64 has 1.31, prose 1.8 and more), and the share of bad
+#: chunks that rejects a document.
+CHUNK, CHUNK_LIMITS, CHUNK_SHARE = 4_096, (1.5, 5.0), 0.3
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
