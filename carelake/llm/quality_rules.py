@@ -20,8 +20,8 @@ from carelake.llm.texts import map_texts
 #: between base64 (up to 1.26, 1.29, 1.32 and 1.33 in the bands from 501 bytes on) and prose (from 1.33, 1.43, 1.66
 #: and 2.0). Shorter prose may not shrink at all. Hexadecimal digits shrink as much as prose of some scripts.
 BANDS = ((500, 0.0, 3.5), (1_000, 1.29, 4.0), (2_000, 1.36, 4.0), (10_000, 1.5, 5.0), (50_000, 1.5, 6.0), (float("inf"), 1.5, 8.0))
-#: Size of a chunk in bytes, its least and greatest ratio (base64 has 1.31, prose 1.8 and more), and the share of bad
-#: chunks that rejects a document.
+#: Size of a chunk in bytes, its least and greatest ratio (base64 has 1.31, prose 1.8 and more), and the share of a
+#: text in bad chunks that rejects it.
 CHUNK, CHUNK_LIMITS, CHUNK_SHARE = 4_096, (1.5, 5.0), 0.3
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
@@ -52,14 +52,17 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 
 def compression_verdict(text: bytes, pack: zstandard.ZstdCompressor) -> tuple[float, float, bool]:
-    """(ratio of the whole text, share of chunks outside the limits, whether the text is within its band)."""
+    """(ratio of the whole text, share of it in chunks outside the limits, whether both are within their limits)."""
     if not text:
         return 0.0, 0.0, False
     ratio = len(text) / len(pack.compress(text))
     low, high = next((low, high) for size, low, high in BANDS if len(text) <= size)
-    chunks = [text[i : i + CHUNK] for i in range(0, len(text) - CHUNK + 1, CHUNK)] if len(text) >= 2 * CHUNK else []
-    bad = sum(not CHUNK_LIMITS[0] <= len(c) / len(pack.compress(c)) <= CHUNK_LIMITS[1] for c in chunks)
-    share = bad / len(chunks) if chunks else 0.0
+    bad = 0
+    for start in range(0, len(text), CHUNK) if len(text) >= CHUNK else ():
+        chunk = text[min(start, len(text) - CHUNK) :][:CHUNK]  # the last one reaches back to have full size
+        if not CHUNK_LIMITS[0] <= CHUNK / len(pack.compress(chunk)) <= CHUNK_LIMITS[1]:
+            bad += min(CHUNK, len(text) - start)
+    share = bad / len(text)
     return ratio, share, low <= ratio <= high and share <= CHUNK_SHARE
 
 
