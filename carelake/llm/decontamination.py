@@ -1,11 +1,9 @@
 """Passages of benchmark items within documents, found by edit distance on words.
 
-The CGK embedding walks through a sequence of words: at each step it writes the current word, and a
-random function of the step and the word decides whether to move on. Walks over two sequences with few
-edits between them fall back into step, so a small edit distance becomes a small Hamming distance. There,
-sampling a few positions gives a hash that near sequences share with good chance, and repeating it with
-other random functions raises that chance to the wanted recall. Documents are read in windows sized by
-the items; windows that share a hash with an item are verified by exact edit distance.
+An item with at most k edited words, cut into k + 1 pieces, keeps at least one piece as it was. So the
+pieces of all items are looked up at every word of a document, and each place where one occurs is
+verified by exact edit distance. The recall is 1 for items of any length and any edits within the limit.
+Before that, 64-bit signatures of words sort out the places that lack too many of the item's words.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from carelake.llm.texts import map_texts
 
 EDGES = re.compile(r"^\W+|\W+$")
-#: Repetitions, sampled positions of each, and words of items that are searched in one pass.
-REPEATS, SAMPLES, PASS_WORDS = 4, 6, 500_000
+#: Words of items that are searched in one pass, and places that are looked at together.
+PASS_WORDS, PLACES = 500_000, 1 << 20
 MIN_WORDS = 5
 
 
@@ -46,36 +44,23 @@ class Numbers(dict):
         return number
 
 
-def window_size(item_words: int) -> int:
-    """Words in a window: short enough for an item to hold several windows, some of them free of edits."""
-    size = 8 if item_words >= 11 else 4
-    while 6 * size <= item_words + 1:
-        size *= 2
-    return size
+def mix(numbers: np.ndarray) -> np.ndarray:
+    numbers = numbers * np.uint64(0x9E3779B97F4A7C15)
+    return numbers ^ (numbers >> np.uint64(29))
 
 
-def walk_keys(ids: np.ndarray, starts: np.ndarray, size: int, repeat: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of sampled positions of the walks over windows of ids, and the windows they belong to.
+def run_keys(ids: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of so many words, by where it starts."""
+    n = max(0, len(ids) - size + 1)
+    keys = np.full(n, size, np.uint64)
+    for i in range(size):
+        keys = mix(keys ^ ids[i : i + n].astype(np.uint64))
+    return keys
 
-    ids must reach size words beyond each start. A walk that samples the unknown word 0 is left out, as
-    no item has it.
-    """
-    chance = np.random.default_rng(1000 * size + repeat)
-    sampled = set(np.sort(chance.choice(2 * size - size // 2, SAMPLES, replace=False)).tolist())
-    at, end = starts.astype(np.int64), starts + size
-    keys = np.full(len(starts), 1000 * size + repeat, np.uint64)
-    which = np.arange(len(starts))
-    for step in range(max(sampled) + 1):
-        factor = np.uint64(int(chance.integers(1 << 62)) * 2 + 1)
-        here = ids[at]
-        if step in sampled:
-            live = (here > 0) & (at < end)
-            at, end, keys, which, here = at[live], end[live], keys[live], which[live], here[live]
-            keys = (keys ^ here.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(31)
-        mixed = (here.astype(np.uint64) + np.uint64(1)) * factor
-        at = np.minimum(at + (mixed >> np.uint64(63)).astype(np.int64), end)
-    return keys, which
+
+def signatures(ids: np.ndarray) -> np.ndarray:
+    """One of 64 bits for each known word, none for the unknown word 0."""
+    return np.where(ids > 0, np.uint64(1) << (mix(ids.astype(np.uint64)) >> np.uint64(58)), np.uint64(0))
 
 
 def best_distance(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -111,33 +96,30 @@ class ItemIndex:
     items: list[list[int]] = field(default_factory=list)
     different: list[set[int]] = field(default_factory=list)
     numbers: Numbers | None = None
-    tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = field(default_factory=dict)
+    lengths: np.ndarray | None = None
+    limits: np.ndarray | None = None  # the most edits of each item
+    signs: np.ndarray | None = None
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def add(self, texts: list[list[str]]) -> "ItemIndex":
         number = lambda w: self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
         self.items = [[number(w) for w in x] for x in texts]
         self.different = [set(x) for x in self.items]
         self.numbers = Numbers(self.vocabulary)
-        groups = defaultdict(list)
-        for i, item in enumerate(self.items):
-            groups[window_size(len(item))].append(i)
-        for size, members in sorted(groups.items()):
-            flat = np.array([w for i in members for w in self.items[i]] + [0] * size, np.int64)
-            starts, owner, shift, at = [], [], [], 0
-            for i in members:
-                n = len(self.items[i])
-                # Every start, so that a window of a document finds its place wherever it begins.
-                span = np.arange(n - size + 1)
-                starts.append(at + span)
-                owner.append(np.full(len(span), i))
-                shift.append(span)
-                at += n
-            starts, owner, shift = map(np.concatenate, (starts, owner, shift))
-            self.tables[size] = []
-            for repeat in range(REPEATS):
-                keys, which = walk_keys(flat, starts, size, repeat)
-                order = np.argsort(keys, kind="stable")
-                self.tables[size].append((keys[order], owner[which][order], shift[which][order]))
+        self.lengths = np.array([len(x) for x in self.items])
+        self.limits = np.array([int(self.max_edit_share * len(x)) for x in self.items])
+        self.signs = np.array([np.bitwise_or.reduce(signatures(np.array(x))) for x in self.items], np.uint64)
+        pieces = defaultdict(list)
+        for i, (item, limit) in enumerate(zip(self.items, self.limits.tolist())):
+            count = min(limit + 1, len(item))
+            cuts = [len(item) * k // count for k in range(count + 1)]
+            for start, end in zip(cuts, cuts[1:]):
+                pieces[end - start].append((i, start, item[start:end]))
+        for size, found in sorted(pieces.items()):
+            owner, shift, flat = (np.array(x) for x in zip(*found))
+            keys = run_keys(flat.ravel(), size)[::size]
+            order = np.argsort(keys, kind="stable")
+            self.tables[size] = (keys[order], owner[order], shift[order])
         return self
 
     def candidates(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -146,19 +128,36 @@ class ItemIndex:
         ids holds the words of all texts one after another; begins marks where each starts.
         """
         found = [np.zeros((0, 3), np.int64)]
-        for size, tables in self.tables.items():
-            padded = np.concatenate([ids, np.zeros(size, np.int64)])
-            counts = -(-np.diff(begins) // (size // 2))
-            text = np.repeat(np.arange(len(counts)), counts)
-            inside = (np.arange(len(text)) - (np.cumsum(counts) - counts)[text]) * (size // 2)
-            for repeat, (keys, owner, shift) in enumerate(tables):
-                own, which = walk_keys(padded, inside + begins[text], size, repeat)
-                low = np.searchsorted(keys, own, "left")
-                hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own)
-                n = np.searchsorted(keys, own[hit], "right") - low[hit]
-                entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[hit], n)
-                window = which[np.repeat(hit, n)]
-                found.append(np.stack([text[window], owner[entry], (inside[window] - shift[entry]) // 4], axis=1))
+        spans = [signatures(ids)]  # of 1, 2, 4 and so on words from each place
+        while 1 << len(spans) <= (self.lengths + 2 * self.limits).max():
+            reach = 1 << (len(spans) - 1)
+            spans.append(spans[-1].copy())
+            spans[-1][:-reach] |= spans[-2][reach:]
+        spans = np.stack(spans)
+        for size, (keys, owner, shift) in self.tables.items():
+            own = run_keys(ids, size)
+            # Most runs are sorted out by a few bits of their hash.
+            seen = np.zeros(1 << 22, bool)
+            seen[keys >> np.uint64(42)] = True
+            hit = np.flatnonzero(seen[own >> np.uint64(42)])
+            low = np.searchsorted(keys, own[hit], "left")
+            n = np.searchsorted(keys, own[hit], "right") - low
+            hit, low, n = hit[n > 0], low[n > 0], n[n > 0]
+            total = np.cumsum(n)
+            cuts = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, PLACES)).tolist() + [len(n)]
+            for i, j in zip(cuts, cuts[1:]):
+                many = n[i:j]
+                entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low[i:j], many)
+                item, at = owner[entry], np.repeat(hit[i:j], many)
+                begin, limit = at - shift[entry], self.limits[item]
+                start = np.maximum(begin - limit, 0)
+                end = np.minimum(begin + self.lengths[item] + limit, len(ids))
+                level = np.frexp(end - start)[1] - 1
+                held = spans[level, start] | spans[level, end - (1 << level)]
+                good = np.bitwise_count(self.signs[item] & ~held) <= limit
+                item, at, begin = item[good], at[good], begin[good]
+                text = np.searchsorted(begins, at, "right") - 1
+                found.append(np.unique(np.stack([text, item, (begin - begins[text]) // 4], axis=1), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
@@ -207,10 +206,10 @@ def find_contamination(
     """One row per document and benchmark item that it holds: both ids, edits, similarity and end_word.
 
     An item is held if a run of the document's words turns into it by edits of at most max_edit_share of
-    its words; edits are the fewest of any run found and end_word counts the words up to its end. Items
-    that are null or have fewer than 5 words match nothing, as ordinary prose holds such runs. Items are
-    searched in passes of 500,000 words, each against all documents, so the index that tasks receive is
-    bounded. Null and empty texts hold nothing; other columns are ignored.
+    its words; edits are the fewest of any run and end_word counts the words up to its end. Items that
+    are null or have fewer than 5 words match nothing, as ordinary prose holds such runs. Items are searched
+    in passes of 500,000 words, each against all documents, so the index that tasks receive is bounded.
+    Null and empty texts hold nothing; other columns are ignored.
     """
     read = documents.select(F.col(id_column), F.col(text_column)).where(F.col(text_column).isNotNull())
     item_type = items.schema[item_id_column].dataType.simpleString()
