@@ -20,15 +20,25 @@ from pyspark.sql import functions as F
 
 from carelake.llm.texts import map_texts
 
-EDGES = re.compile(r"^\W+|\W+$")
+#: Vowel signs and tone marks of Thai, Lao, Burmese and Khmer, which belong to the letter before them.
+MARKS = "\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0ebc\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3"
+EDGES = re.compile(rf"^[^\w{MARKS}]+|[^\w{MARKS}]+$")
+#: A character of a script without spaces between words (these, Chinese and Japanese), and punctuation around it.
+LETTERS = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+UNSPACED = re.compile(rf"[^\w\s{LETTERS}]*([{LETTERS}][{MARKS}]*)[^\w\s{LETTERS}]*")
 #: Words of items that are searched in one pass, and places that are looked at together.
 PASS_WORDS, PLACES = 500_000, 1 << 20
-MIN_WORDS = 5
+
+
+def split(text: str | None) -> list[str]:
+    """Lower-case words, split at white space; each character of a script without spaces is one."""
+    text = (text or "").lower()
+    return (text if text.isascii() else UNSPACED.sub(r" \1 ", text)).split()
 
 
 def words(text: str | None) -> list[str]:
-    """Lower-case words, split at white space, without punctuation at their ends."""
-    return [EDGES.sub("", x) for x in (text or "").lower().split()]
+    """The words of a text without punctuation at their ends."""
+    return [EDGES.sub("", x) for x in split(text)]
 
 
 class Numbers(dict):
@@ -163,7 +173,7 @@ class ItemIndex:
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text the items found in it, each with its best match."""
         number = self.numbers.__getitem__
-        numbered = [list(map(number, (x or "").lower().split())) for x in texts]
+        numbered = [list(map(number, split(x))) for x in texts]
         begins = np.concatenate([[0], np.cumsum([len(x) for x in numbered])]).astype(np.int64)
         ids = np.fromiter(chain.from_iterable(numbered), np.int64, int(begins[-1]))
         best: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
@@ -187,7 +197,7 @@ def item_indexes(items: DataFrame, id_column: str, text_column: str, max_edit_sh
     ids, texts, size = [], [], 0
     for row in items.select(id_column, text_column).dropna().distinct().orderBy(id_column, text_column).toLocalIterator():
         found = words(row[1])
-        if len(found) < MIN_WORDS:
+        if not any(found):
             continue
         if ids and size + len(found) > PASS_WORDS:
             yield ItemIndex(ids, max_edit_share).add(texts)
@@ -206,8 +216,9 @@ def find_contamination(
     """One row per document and benchmark item that it holds: both ids, edits, similarity and end_word.
 
     An item is held if a run of the document's words turns into it by edits of at most max_edit_share of
-    its words; edits are the fewest of any run and end_word counts the words up to its end. Items that
-    are null or have fewer than 5 words match nothing, as ordinary prose holds such runs. Items are searched
+    its words, so one of fewer words than an edit needs (5 at a share of 0.2) only if it occurs as it is.
+    edits are the fewest of any run and end_word counts the words up to its end. In scripts without spaces
+    each character counts as a word. Items that are null or have no word match nothing. Items are searched
     in passes of 500,000 words, each against all documents, so the index that tasks receive is bounded.
     Null and empty texts hold nothing; other columns are ignored.
     """
