@@ -14,11 +14,18 @@ from carelake.llm.jobs import piece_model, table
 from carelake.llm.texts import saved
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may be null or repeated. It is stored, so that it stays the same."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter."""
-    found = language.identify(docs, language.fit(docs))
-    known = found.where(found.lang_pred != language.UNKNOWN).select("doc_id")
-    return docs.join(known.distinct(), "doc_id", "left_semi").select(docs.columns)
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs.select(F.struct(*docs.columns).alias("_doc"), "text"), model, "_doc")
+    return found.where(found.lang_pred != language.UNKNOWN).select("_doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,16 +37,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near duplicates, one with the smallest id."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")  # rows without an id come last
+    groups = simhash.near_duplicate_groups(rows.select(key.alias("_key"), "text"), "_key", shingle_words=3, max_bits=2)
+    first = groups.where("_key = component_id").select("_key._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontamination.find_contamination(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = decontamination.find_contamination(rows, table(spark, folder, "benchmark"), "_row").select("_row").distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
