@@ -1,8 +1,9 @@
 """The main text of web pages, by a vote of the pages of each host.
 
 Pages of one site share a template, so the element that holds the article has the same path on all of
-them. Each page scores its containers; the scores are summed per host and path; then every page is read
-again with its host's winning path. A page that has no such element uses its own best container.
+them. Each page scores its containers; the scores are summed per host and path. The winner may be only a
+part of the article, so the smallest element around it that holds the headline and nearly all text is
+taken. Then every page is read again with its host's path. A page that has no such element uses its own.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from carelake.llm.texts import map_texts, saved
 
 #: Elements whose content is markup or code, and elements that hold what surrounds an article.
 RAW = ("script", "style", "noscript", "template", "textarea", "iframe", "svg")
-AROUND = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "figure"}
-CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table"} | AROUND
+AROUND = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
+CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "table", "figure"} | AROUND
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "tr", "th", "tbody", "blockquote", "pre", "hr", "address", "figcaption", "caption", "title"}
 FAVOURED = {"article": 3.0, "main": 2.0}
+#: Share of the text, and of the pages' headlines, that the article's element holds at least.
+NEARLY_ALL = 0.9
 #: Words in a class or id that mark menus, notices, adverts, comments and the like.
 MARKS = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|copyright|footer|header|masthead|"
@@ -42,6 +45,7 @@ class Element:
     around: bool
     parent: "Element | None"
     blocks: list[int] = field(default_factory=list)  # numbers of the blocks directly in it
+    headline: bool = False  # whether the page's first h1 is directly in it
 
 
 def parse(page: str) -> tuple[list[str], list[Element]]:
@@ -50,7 +54,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
     Blocks in surrounding elements (menus, forms, adverts and so on) are left out.
     """
     root = Element("", "", False, None)
-    top, elements, blocks, pieces = root, [root], [], []
+    top, elements, blocks, pieces, headed = root, [root], [], [], False
 
     def close_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(pieces))).strip() if pieces else ""
@@ -68,7 +72,10 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
             pieces.append(" ")
         if name not in BLOCKS:
             continue
+        before = len(blocks)
         close_block()
+        if name == "h1" and token["end"] and len(blocks) > before and not headed:
+            top.headline = headed = True
         if name not in CONTAINERS:
             continue
         if token["end"]:
@@ -82,7 +89,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
                 while top.name not in ("", "html"):
                     top = top.parent
             marks = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token["attributes"])}
-            label = re.sub(r"\d+", "#", ".".join([name, *sorted(marks.get("class", "").split())]))
+            label = re.sub(r"\d+", "#", ".".join([name, *sorted(marks.get("class", "").split())])).replace("/", "|")
             around = top.around or name in AROUND or any(MARKS.search(x) for x in marks.values())
             if not token["attributes"].endswith("/"):
                 top = Element(name, f"{top.path}/{label}", around, top)
@@ -109,11 +116,42 @@ def best_path(scores: dict[str, float]) -> str | None:
     return max(scores, key=lambda path: (scores[path], path), default=None)
 
 
+def contents(blocks: list[str], elements: list[Element]) -> dict[str, tuple[int, int]]:
+    """(characters, headlines) directly in the elements of each path that has any."""
+    held: dict[str, tuple[int, int]] = {}
+    for element in elements:
+        if element.blocks:
+            size, headlines = held.get(element.path, (0, 0))
+            held[element.path] = size + sum(len(blocks[i]) for i in element.blocks), headlines + element.headline
+    return held
+
+
+def whole_article(path: str, held: dict[str, tuple[int, int]]) -> str:
+    """The smallest path from this one upwards with the headline and nearly all text.
+
+    Text outside the article or main element around the path is not asked for, a headline is.
+    """
+    def within(top: str) -> tuple[int, int]:
+        inside = [x for p, x in held.items() if p == top or p.startswith(top + "/")]
+        return sum(x[0] for x in inside), sum(x[1] for x in inside)
+
+    names = path.split("/")
+    upwards = ["/".join(names[:i]) for i in range(len(names), 0, -1)]
+    marked = [p for p in upwards if re.split(r"[/.]", p.rpartition("/")[2])[0] in FAVOURED]
+    size, headlines = within(marked[-1] if marked else "")[0], within("")[1]
+    for top in upwards:
+        found = within(top)
+        if found[0] >= NEARLY_ALL * size and found[1] >= NEARLY_ALL * headlines:
+            return top
+    return ""
+
+
 def text_at(page: str, path: str | None) -> str:
-    """The blocks in the elements with this path, or in the page's best container if it has none."""
+    """The blocks in the elements with this path, or in the page's own article if it has none."""
     blocks, elements = parse(page)
     if path is None or not any(e.path == path for e in elements):
         path = best_path(container_scores(blocks, elements))
+        path = path if path is None else whole_article(path, contents(blocks, elements))
     if path is None:
         return ""
     inside: set[int] = set()
@@ -143,12 +181,32 @@ def extract_main_text(
     read = pages.select(F.col(id_column), F.col(url_column), host(F.col(url_column)).alias("_host"), F.col(html_column).alias("_html"))
 
     def votes(texts: list[str | None]) -> list:
-        found = [container_scores(*parse(x or "")) for x in texts]
-        return [[[{"path": p, "score": s} for p, s in sorted(x.items())] for x in found]]
-
-    scored = map_texts(read.where("_host is not null").select("_host", "_html"), votes, "votes array<struct<path string, score double>>")
-    paths = scored.select("_host", F.inline("votes")).groupBy("_host", "path").agg(F.sum("score").alias("score"))
-    winners = saved(paths.groupBy("_host").agg(F.max_by("path", F.struct("score", "path")).alias("_path")), "host-paths")
+        rows = []
+        for text in texts:
+            parsed = parse(text or "")
+            held = contents(*parsed)
+            rows.append([{"path": p, "score": s, "size": held.get(p, (0, 0))[0], "headlines": held.get(p, (0, 0))[1]}
+                         for p, s in sorted(container_scores(*parsed).items())])
+        return [rows]
+
+    scored = map_texts(read.where("_host is not null").select("_host", "_html"), votes,
+                       "votes array<struct<path string, score double, size bigint, headlines bigint>>")
+    paths = saved(scored.select("_host", F.inline("votes")).groupBy("_host", "path").agg(
+        F.sum("score").alias("score"), F.sum("size").alias("size"), F.sum("headlines").alias("headlines")), "host-votes")
+    best = paths.groupBy("_host").agg(F.max_by("path", F.struct("score", "path")).alias("best"))
+    # What a host's paths hold is summed by the last element that they share with the best one, so few rows are left.
+    names = F.split("best", "/")
+    downwards = F.transform(F.sequence(F.lit(1), F.size(names)), lambda i: F.array_join(F.slice(names, 1, i), "/"))
+    shared = F.element_at(F.filter(downwards, lambda x: F.startswith(F.concat("path", F.lit("/")), F.concat(x, F.lit("/")))), -1)
+    held = paths.join(best, "_host").groupBy("_host", "best", shared.alias("path")).agg(
+        F.sum("size").alias("size"), F.sum("headlines").alias("headlines"))
+
+    @F.udf("string")
+    def article(best, found):
+        return whole_article(best, {x.path: (x.size, x.headlines) for x in found})
+
+    winners = saved(held.groupBy("_host", "best").agg(F.collect_list(F.struct("path", "size", "headlines")).alias("found")).select(
+        "_host", article("best", "found").alias("_path")), "host-paths")
     joined = read.join(winners, "_host", "left").select(id_column, url_column, "_path", "_html")
 
     def texts(paths: list[str | None], found: list[str | None]) -> list:
