@@ -1,18 +1,20 @@
 """Corpus jobs over a folder of Parquet tables: each reads whole tables and returns a DataFrame.
 
-The tables are documents (doc_id, text, lang), labels (doc_id, quality), pages (page_id, url, html)
-and benchmark (item_id, text).
+The tables are documents (doc_id, text, lang), labels (doc_id, quality), pages (page_id, url, html),
+benchmark (item_id, text) and embeddings (vec_id, embedding).
 """
 
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import (
-    credentials, decontamination, html_text, language, line_dedup, quality_model, quality_rules, sampling, simhash, warc,
+    credentials, decontamination, html_text, language, licenses, line_dedup, quality_model, quality_rules, sampling, simhash,
+    token_alignment, warc, whitening,
 )
 from carelake.llm.texts import id_remainder
 from carelake.plans.scratch import fresh_dir
@@ -93,3 +95,39 @@ def piece_model() -> str:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of each document into SentencePiece pieces."""
     return sampling.sample_segmentations(table(spark, folder, "documents"), piece_model(), k=2)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or whose notices it holds, with the places of the phrases that name them."""
+    found = licenses.find_notices(table(spark, folder, "documents"))
+    phrases = F.filter("places", lambda x: x.notice < len(licenses.PHRASES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places.getField("label"))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases.getField("start")).alias("first_word"), F.array_max(phrases.getField("start")).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.col("places.share")), F.lit(0.0)).alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document, with a digest of the groups."""
+    byte_level = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    aligned = token_alignment.align(table(spark, folder, "documents"), byte_level, Path(piece_model()).read_bytes())
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    digests = token_alignment.written_groups(aligned).select("_row", digest.alias("groups_sha256"))
+    size = F.size("links").cast("long")
+    rows = aligned.select("_row", "doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"))
+    return rows.join(digests, "_row").join(token_alignment.count_links(aligned), "_row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their up to 16 strongest components, scaled to variance 1; one row per vector and component."""
+    vectors = whitening.whole_numbers(table(spark, folder, "embeddings"))
+    model = whitening.fit(vectors)
+    shares = F.array(*[F.lit(float(x)) for x in (model.explained if model else [])]).cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        "vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("i", "whitened")
+    ).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("i")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
