@@ -1,7 +1,7 @@
 """Batch load jobs: the whole run, one type at a time, and the day-by-day replay.
 
 A run extracts each type's rows, flattens and cleans them (one narrow stage),
-keeps the first version of each unseen id (one shuffle on the id), appends them
+keeps the first version of each unseen id (decided from the ids alone), appends them
 to the store and logs one row per type. A type that fails is logged as
 ``failed: <error>`` with counts 0 and 0, and the other types still load.
 """
@@ -43,19 +43,18 @@ def load_logged(
     order: Sequence[str],
     specs: Sequence[ResourceSpec] = RESOURCES,
     status_of: Callable[[ResourceSpec], str] = lambda spec: "success",
+    load_id: str | None = None,
 ) -> DataFrame:
     """Load each type's candidates and append its run-log row as soon as it is done.
 
-    A type that fails is logged with counts 0 and 0, and the others still load.
-    Returns the appended run-log rows.
+    A type that fails is logged with counts 0 and 0, and the others still load. With a ``load_id``, all
+    types load under it and the store keeps where each row came from. Returns the appended run-log rows.
     """
     base, run_at, ids = store.max_run_id(), whole_seconds(run_ts), []
     for run_id, spec in enumerate(specs, start=base + 1):
         try:
-            cands = candidates_of(spec)
-            extracted = cands.count()
-            loaded = store.load(spec, cands, load_id=new_load_id(), run_ts=run_ts, order=tuple(order))
-            row = (run_id, run_at, spec.name, extracted, loaded, status_of(spec))
+            done = store.load(spec, candidates_of(spec), load_id or new_load_id(), run_ts, tuple(order), with_lineage=load_id is not None)
+            row = (run_id, run_at, spec.name, done.extracted, done.loaded, status_of(spec))
         except Exception as exc:
             row = (run_id, run_at, spec.name, 0, 0, f"failed: {_error_text(exc)}")
         store.append_runs([row])
@@ -95,17 +94,15 @@ def planned_store(
     run_ts: dt.datetime,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows a load into an empty store would write, as a lazy DataFrame.
+    """The rows a load into an empty store would write, without writing them.
 
     Reports over a fresh load can run on this plan directly. ``columns`` names
-    the store columns a report reads: the dedup shuffles whole rows as one
-    struct, which the optimizer cannot prune, so narrowing here keeps the
-    shuffle to the id, the arrival order and those columns.
+    the store columns a report reads.
     """
     cands = spec.candidates(resources)
     wanted = spec.store_columns if columns is None else list(columns)
     keep = [c for c in dict.fromkeys([spec.key, "record_seq", *wanted]) if c != "loaded_at"]
-    rows = first_arrivals(cands.select(*keep), spec.key, ("record_seq",))
+    rows = first_arrivals(cands.select(*keep), spec.key, ("record_seq",)).rows
     return rows.withColumn("loaded_at", F.lit(whole_seconds(run_ts)).cast("timestamp")).select(
         *[c for c in spec.store_columns if c in wanted]
     )
@@ -119,9 +116,8 @@ def load_by_landing_day(
     """Replay each landing table day by day (UTC date of ``landed_at``) into the store.
 
     The result is that of loading the days in date order, each against all before it,
-    with the end of its landing day as ``loaded_at``. Because ``landed_at`` never
-    decreases with arrival order, an id's earliest arrival is in its earliest day, so
-    one pass loads all days of a type. One run-log row per (type, day) is appended.
+    with the end of its landing day as ``loaded_at``. An id's earliest day wins, and within
+    it the earliest arrival, so one pass loads all days of a type. One run-log row per (type, day) is appended.
     Returns resource, landing_day, records_extracted, records_loaded.
     """
     store.create_tables()
@@ -130,7 +126,7 @@ def load_by_landing_day(
         cands = spec.candidates(landed[spec.name](), keep=("record_seq", "landed_at"))
         day_end = F.timestamp_seconds((F.unix_date(utc_day(C("landed_at"))) + 1).cast("bigint") * 86_400)
         load_id = new_load_id()
-        store.load(spec, cands, load_id=load_id, run_ts=day_end)
+        store.load(spec, cands.withColumn("_day", utc_day(C("landed_at"))), load_id, day_end, order=("_day", "record_seq"))
         loaded = store.read_load(spec, load_id).groupBy("loaded_at").agg(F.count(F.lit(1)).alias("records_loaded"))
         extracted = cands.groupBy(day_end.alias("loaded_at")).agg(F.count(F.lit(1)).alias("records_extracted"))
         days = extracted.join(loaded, "loaded_at", "left").select(

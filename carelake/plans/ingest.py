@@ -22,6 +22,7 @@ from carelake.sources import bundles, ndjson, server_pages
 
 C = F.col
 PAGE_ORDER = ("page_seq", "entry_pos")
+LINE_ORDER = (*ndjson.ARRIVAL, "copy")  # a file delivered twice repeats its lines
 SEARCH_ORDER = ("search_seq", "page_no", "entry_pos")
 BAD_PAGE_COLUMNS = ("page_seq", "search_id", "resource_type", "page_no", "http_status", "reason")
 
@@ -85,12 +86,14 @@ def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime)
     store.create_tables()
     classified = ndjson.classify_lines(lines)
     kind = F.coalesce(F.when(C("reason").isNull(), C("resourceType")), F.lit("_quarantine"))
-    path = _stage(store, classified.select(*ndjson.ARRIVAL, "reason", "resource", "resourceType", kind.alias("_kind")), "export_lines", "_kind")
+    staged = classified.select(
+        *ndjson.ARRIVAL, F.monotonically_increasing_id().alias("copy"), "reason", "resource", "resourceType", kind.alias("_kind"))
+    path = _stage(store, staged, "export_lines", "_kind")
     try:
         staged = store.spark.read.parquet(path)
         staged.where(C("_kind") == "_quarantine").select(*ndjson.ARRIVAL, "reason").write.mode(
             "append").parquet(os.path.join(store.root, "quarantine"))
-        return _load_staged(store, staged.where(C("_kind") != "_quarantine"), ndjson.ARRIVAL, run_ts)
+        return _load_staged(store, staged.where(C("_kind") != "_quarantine"), LINE_ORDER, run_ts)
     finally:
         _drop_staging(store, path)
 

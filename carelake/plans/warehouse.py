@@ -22,13 +22,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake import schemas
-from carelake.operators.dedup import first_arrivals
+from carelake.operators.dedup import Arrivals, first_arrivals
 from carelake.resources import ResourceSpec
 
 C = F.col
@@ -36,6 +37,13 @@ RUNS = "pipeline_runs"
 LINEAGE_SCHEMA = "record_id string, record_seq bigint, load_id string"
 
 
+class Loaded(NamedTuple):
+    """Rows that a load was given, and rows that it added."""
+
+    extracted: int
+    loaded: int
+
+
 def new_load_id() -> str:
     """An id that no other load has."""
     return uuid.uuid4().hex
@@ -82,6 +90,15 @@ class Warehouse:
                     "append"
                 ).partitionBy("load_id").parquet(path)
 
+    def register_views(self) -> None:
+        """Let SQL query the five tables by name in this session; they have no rows before the first load.
+
+        A view reads the loads that are there when it is registered.
+        """
+        self.create_tables()
+        for name in schemas.STORE_TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
     # -- reads ------------------------------------------------------------------
     def _read_partitioned(self, table: str) -> DataFrame:
         schema = T.StructType(
@@ -136,7 +153,7 @@ class Warehouse:
         load_id: str,
         order: tuple[str, ...] = ("record_seq",),
         keep_null_keys: bool = True,
-    ) -> DataFrame:
+    ) -> Arrivals:
         """Rows a load would add: first arrivals of unseen ids, plus NULL-id rows."""
         return first_arrivals(
             candidates,
@@ -155,15 +172,15 @@ class Warehouse:
         order: tuple[str, ...] = ("record_seq",),
         keep_null_keys: bool = True,
         with_lineage: bool = False,
-    ) -> int:
-        """Append the first version of each unseen id; return the number of rows added.
+    ) -> Loaded:
+        """Append the first version of each unseen id; return the numbers of rows given and added.
 
-        ``loaded_at`` is stamped on the new rows only, from a clock or a column of
-        the candidates. The count comes from an
+        No two candidates share the values of the ``order`` columns. ``loaded_at`` is stamped on
+        the new rows only, from a clock or a column of the candidates. The count comes from an
         observed metric of the write itself, not from re-running the plan (which,
         after the append, would find nothing new).
         """
-        new = self.plan_load(spec, candidates, load_id, order, keep_null_keys)
+        new, extracted = self.plan_load(spec, candidates, load_id, order, keep_null_keys)
         new = new.withColumns(
             {
                 "loaded_at": run_ts if isinstance(run_ts, Column) else F.lit(whole_seconds(run_ts)).cast("timestamp"),
@@ -176,12 +193,12 @@ class Warehouse:
             # write, which changes the store the plan reads.
             new = new.checkpoint(eager=True)
             count = self._write_rows(spec, new, load_id)
-            lineage = new.where(C(spec.key).isNotNull()).select(
+            lineage = new.select(
                 C(spec.key).alias("record_id"), C(order[0]).alias("record_seq"), "load_id"
             )
             self._overwrite_partition(lineage, self.lineage_path(spec.name))
-            return count
-        return self._write_rows(spec, new, load_id)
+            return Loaded(extracted, count)
+        return Loaded(extracted, self._write_rows(spec, new, load_id))
 
     def _write_rows(self, spec: ResourceSpec, new: DataFrame, load_id: str) -> int:
         obs = Observation(f"load_{spec.name}_{load_id}")

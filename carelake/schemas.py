@@ -124,4 +124,5 @@ STRICT_JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
 }

@@ -26,11 +26,12 @@ HEAD_FIELDS = "resourceType string, id string"
 def single_object(text: Column) -> Column:
     """The text of a JSON object; NULL unless ``text`` is exactly one.
 
-    Read as the elements of an array, text with a second object or other trailing
-    data gives several elements or none.
+    It is read as the first element of an array whose second and last one is the text's hash. A second object
+    or other trailing data gives more elements, and text that closes the array itself lacks that last one.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
-    return F.when((F.size(items) == 1) & F.get(items, 0).startswith("{"), F.get(items, 0))
+    end = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    return F.when((F.size(items) == 2) & (F.get(items, 1) == end) & F.get(items, 0).startswith("{"), F.get(items, 0))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

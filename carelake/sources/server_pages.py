@@ -11,20 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.plans.scratch import fresh_dir
+from carelake.plans.scratch import saved
 from carelake.schemas import STRICT_JSON_OPTIONS
 from carelake.sources import bundles
 
 C = F.col
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write df into the shared work folder and read it back, which cuts its lineage."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def answers(responses: DataFrame) -> DataFrame:
     """The first answer recorded for each url, parsed, with the url that a good page names as next."""
     first = responses.groupBy("url").agg(F.min("response_seq").alias("response_seq"))

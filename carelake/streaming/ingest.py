@@ -91,13 +91,10 @@ def stream_resources(
         def load_batch(batch: DataFrame, batch_id: str, spec: ResourceSpec = spec) -> None:
             ts = clock()
             cands = spec.candidates(batch, keep=("record_seq",))
-            extracted = cands.count()
-            loaded = store.load(
-                spec, cands, load_id=batch_id, run_ts=ts, keep_null_keys=False, with_lineage=True
-            )
+            done = store.load(spec, cands, load_id=batch_id, run_ts=ts, keep_null_keys=False, with_lineage=True)
             if after_write is not None:
                 after_write(spec.name)
-            _log(store, [(ts.replace(microsecond=0), spec.name, extracted, loaded, "success")])
+            _log(store, [(ts.replace(microsecond=0), spec.name, *done, "success")])
 
         reader = (
             spark.readStream.schema(spec.landing_schema)
@@ -142,9 +139,8 @@ def _load_types(store, resources: DataFrame, order, batch_id, ts, bad) -> None:
     rows = []
     for spec in RESOURCES:
         cands = spec.candidates(bundles.typed(resources, spec, order), keep=order)
-        extracted = cands.count()
-        loaded = store.load(spec, cands, load_id=batch_id, run_ts=ts, order=order)
-        rows.append((spec.name, extracted, loaded, bad.get(spec.resource_type, 0)))
+        done = store.load(spec, cands, load_id=batch_id, run_ts=ts, order=order)
+        rows.append((spec.name, *done, bad.get(spec.resource_type, 0)))
     _write_stats(store, rows, batch_id)
     _log(store, [(ts.replace(microsecond=0), r[0], r[1], r[2], "success") for r in rows])
 
@@ -205,12 +201,13 @@ def stream_export_lines(
 
     def load_batch(batch: DataFrame, batch_id: str) -> None:
         ts = clock()
-        classified = ndjson.classify_lines(batch).drop("line").checkpoint()  # each line is parsed once
+        classified = ndjson.classify_lines(batch).drop("line").withColumn("copy", F.monotonically_increasing_id())
+        classified = classified.checkpoint()  # each line is parsed once
         store._overwrite_partition(
             classified.where(C("reason").isNotNull()).select(*ndjson.ARRIVAL, "reason").withColumn("load_id", F.lit(batch_id)),
             os.path.join(store.root, "quarantine"),
         )
-        _load_types(store, classified.where(C("reason").isNull()), ndjson.ARRIVAL, batch_id, ts, {})
+        _load_types(store, classified.where(C("reason").isNull()), (*ndjson.ARRIVAL, "copy"), batch_id, ts, {})
 
     reader = (
         spark.readStream.schema(EXPORT_LINES_SCHEMA)
