@@ -31,9 +31,14 @@ MARKS = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|copyright|footer|header|masthead|"
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+#: Parts of names that only say what a page has or lacks, as in `no-sidebar` and `comments-open`.
+STATES = re.compile(r"(?i)(?<![^\s_-])(?:no|has|with|without|hide|show)[_-][\w-]+|(?<!\S)[\w-]+-(?:open|closed|enabled|disabled)(?!\S)")
+#: Elements that hold an article whatever their names.
+NEVER_AROUND = {"html", "body", "main", "article"}
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)>|<[!?/][^>]*+>", re.S | re.I)
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?=>)|[^>]*+)>"
+    r"|<[!?/][^>]*+>|<[a-zA-Z!?/][^>]*+\Z", re.S | re.I)  # quotes may be unbalanced, and the page cut off inside a tag
 ATTRIBUTE = re.compile(r"""(?i)\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 SPACE = re.compile(r"\s+")
 
@@ -90,7 +95,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
                     top = top.parent
             marks = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token["attributes"])}
             label = re.sub(r"\d+", "#", ".".join([name, *sorted(marks.get("class", "").split())])).replace("/", "|")
-            around = top.around or name in AROUND or any(MARKS.search(x) for x in marks.values())
+            around = top.around or name in AROUND or name not in NEVER_AROUND and any(MARKS.search(STATES.sub("", x)) for x in marks.values())
             if not token["attributes"].endswith("/"):
                 top = Element(name, f"{top.path}/{label}", around, top)
                 elements.append(top)

@@ -9,7 +9,6 @@ landmarks and coefficients fold into one matrix, and a batch of texts is scored
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ ORDERS = (256, 1 << BITS[0], 1 << BITS[1])
 DIMENSIONS = sum(ORDERS)
 SCALE = np.repeat(np.sqrt(WEIGHTS), ORDERS).astype(np.float32)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: list[str]) -> np.ndarray:
@@ -56,7 +54,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and a score from 0 to 1; `und` and 0 without a letter."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-        known = [i for i, x in enumerate(texts) if x and LETTER.search(x)] if self.languages else []
+        known = [i for i, x in enumerate(texts) if x and any(map(str.isalpha, x))] if self.languages else []
         for at in range(0, len(known), 128):
             part = known[at : at + 128]
             margins = unit(presence([texts[i] for i in part])) @ self.weights
