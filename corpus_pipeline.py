@@ -24,8 +24,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs.select(F.struct(*docs.columns).alias("_doc"), "text"), model, "_doc")
-    return found.where(found.lang_pred != language.UNKNOWN).select("_doc.*")
+    rows = numbered(docs)  # only the numbers of the rejected rows come back from the classifier
+    rejected = language.identify(rows, model, "_row").where(F.col("lang_pred") == language.UNKNOWN).select("_row")
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
