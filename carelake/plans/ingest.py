@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.plans.etl import load_logged
-from carelake.plans.warehouse import Warehouse
-from carelake.resources import SUPPORTED_TYPES
+from carelake.plans.etl import load_logged, require_success
+from carelake.plans.warehouse import Warehouse, new_load_id, whole_seconds
+from carelake.resources import RESOURCES, SUPPORTED_TYPES
 from carelake.sources import bundles, ndjson, server_pages
 
 C = F.col
@@ -40,12 +42,12 @@ def _drop_staging(store: Warehouse, path: str) -> None:
     hpath.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _load_staged(store, staged: DataFrame, order, run_ts, status_of=lambda spec: "success") -> DataFrame:
+def _load_staged(store, staged: DataFrame, order, run_ts, status_of=lambda spec: "success", load_id=None) -> DataFrame:
     """Load each type from staged JSON resources (resourceType, resource and the order columns)."""
     def candidates_of(spec):
         return spec.candidates(bundles.typed(staged, spec, order), keep=order)
 
-    return load_logged(store, candidates_of, run_ts, order, status_of=status_of)
+    return load_logged(store, candidates_of, run_ts, order, status_of=status_of, load_id=load_id)
 
 
 def partial_status(bad: dict[str, int]):
@@ -98,16 +100,22 @@ def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime)
         _drop_staging(store, path)
 
 
-def _ingest_found(store: Warehouse, found: DataFrame, breaks: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Load found resources, and report the searches that broke off in the ``broken_searches`` table."""
+def _ingest_found(
+    store: Warehouse, found: DataFrame, breaks: DataFrame, run_ts: dt.datetime, visits: DataFrame | None = None, load_id: str | None = None,
+) -> DataFrame:
+    """Load found resources. The ``broken_searches`` and ``visited_pages`` tables keep where searches broke off and what they read."""
     store.create_tables()
+    after = F.lit(store.max_run_id()).cast("bigint").alias("after_run")  # grows with every load, so the last one can be told
+    if visits is not None:
+        visits.where(C("reason").isNull()).select("search_seq", "url", after).write.mode("append").parquet(store.path("visited_pages"))
+    breaks = server_pages.saved(breaks.select("search_seq", "resource_type", "url", "reason", after), "breaks")
     breaks.write.mode("append").parquet(os.path.join(store.root, "broken_searches"))
     counts = {r["resource_type"]: r["count"] for r in breaks.groupBy("resource_type").count().collect()}
     found = found.where(C("resourceType").isin(*SUPPORTED_TYPES)).select(*SEARCH_ORDER, "resourceType", "resource")
     path = _stage(store, found.withColumn("_kind", C("resourceType")), "searches", "_kind")
     try:
         staged = store.spark.read.schema(found.schema).parquet(path)
-        return _load_staged(store, staged, SEARCH_ORDER, run_ts, partial_status(counts))
+        return _load_staged(store, staged, SEARCH_ORDER, run_ts, partial_status(counts), load_id)
     finally:
         _drop_staging(store, path)
 
@@ -120,12 +128,76 @@ def ingest_searches(store: Warehouse, searches: DataFrame, responses: DataFrame,
     Returns the run-log rows.
     """
     visits, breaks = server_pages.follow_searches(searches, responses)
-    return _ingest_found(store, server_pages.found_resources(visits), breaks, run_ts)
+    return _ingest_found(store, server_pages.found_resources(visits), breaks, run_ts, visits)
+
+
+def resume_searches(store: Warehouse, searches: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Take up the searches that the last load of this store left broken, each at the url where it stopped.
+
+    Pages that a search has read are not read again. Returns a row per search: search_seq, broken_url (NULL if it
+    had not broken off), pages_added, resources_found, rows_stored and finished.
+    """
+    visited, broken = (store.spark.read.parquet(store.path(t)) for t in ("visited_pages", "broken_searches"))
+    last = visited.select("after_run").unionByName(broken.select("after_run")).agg(F.max("after_run")).first()[0]
+    broken = server_pages.saved(broken.where(C("after_run") == last).select("search_seq", "resource_type", "url"), "broken")
+    seen = server_pages.saved(visited.select("search_seq", "url").distinct(), "seen")
+    visits, breaks = server_pages.follow_searches(broken, responses, seen)
+    visits, breaks, load_id = server_pages.saved(visits, "visits"), server_pages.saved(breaks, "breaks"), new_load_id()
+    found = server_pages.saved(server_pages.found_resources(visits), "found")
+    require_success(_ingest_found(store, found, breaks, run_ts, visits, load_id))
+    count = lambda df, name: df.groupBy("search_seq").agg(F.count(F.lit(1)).alias(name))
+    stored = [store.lineage(s.name).where(C("load_id") == load_id).select(C("record_seq").alias("search_seq")) for s in RESOURCES]
+    out = searches.select("search_seq").join(broken.select("search_seq", C("url").alias("broken_url")), "search_seq", "left")
+    for counted in (count(visits, "pages_added"), count(found, "resources_found"), count(reduce(DataFrame.unionByName, stored), "rows_stored"), count(breaks, "_again")):
+        out = out.join(counted, "search_seq", "left")
+    return out.select(
+        "search_seq", "broken_url", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("pages_added", "resources_found", "rows_stored")],
+        C("_again").isNull().alias("finished"))
 
 
 def ingest_fetched(store: Warehouse, fetched: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Load what a live server returned: the rows of the ``fhir_search`` source, which are fetched once."""
     rows = server_pages.saved(fetched.withColumnRenamed("search_no", "search_seq"), "fetched")
     breaks = rows.where(C("error").isNotNull()).select(
-        "search_seq", F.regexp_extract("search", r"^\w+", 0).alias("resource_type"), C("search").alias("url"), C("error").alias("reason"))
+        "search_seq", F.regexp_extract("search", r"^\w+", 0).alias("resource_type"), "url", C("error").alias("reason"))
     return _ingest_found(store, rows.where(C("resource").isNotNull()).withColumnRenamed("resource_type", "resourceType"), breaks, run_ts)
+
+
+PROGRESS = "search string, started_at timestamp, next_url string, after_run bigint"
+
+
+def update_from_server(
+    store: Warehouse, base_url: str, searches: Sequence[str], run_ts: dt.datetime,
+    source: str = "fhir_search", page_size: int = 20, attempts: int = 3,
+) -> DataFrame:
+    """Bring the store up to date with a live server: load what the searches find, all types in one call.
+
+    A search that breaks off is taken up where it stopped, up to ``attempts`` times in all; after that the next
+    call takes it up. A search that an earlier call finished asks only for what changed since it began then. How far
+    each search was read is kept in the store. ``source`` names the registered data source that fetches pages.
+    Returns the run-log rows, four for each attempt.
+    """
+    store.create_tables()
+    spark, path, first_run = store.spark, store.path("search_progress"), store.max_run_id()
+    spark.createDataFrame([], PROGRESS).write.mode("append").parquet(path)
+    kept = spark.read.schema(PROGRESS).parquet(path).groupBy("search").agg(F.max_by(F.struct("next_url", F.date_format("started_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("since"), "started_at"), "after_run").alias("p"))
+    known = {r.search: r.p for r in kept.where(C("search").isin(list(searches))).collect()}
+    todo, started = {}, {}
+    for search in searches:
+        before = known.get(search)
+        resumed = before is not None and before.next_url is not None
+        changed = "" if before is None else f"{'&' if '?' in search else '?'}_lastUpdated=ge{before.since}"
+        todo[search] = before.next_url if resumed else search + changed
+        started[search] = before.started_at if resumed else whole_seconds(run_ts)
+    for _ in range(attempts):
+        names = list(todo)
+        options = {"base_url": base_url, "searches": "\n".join(todo.values()), "page_size": str(page_size)}
+        fetched = server_pages.saved(spark.read.format(source).options(**options).load(), "fetched")
+        ends = {r.search_no: r.url for r in fetched.where(C("error").isNotNull()).select("search_no", "url").collect()}  # at most one a search
+        after = store.max_run_id()
+        ingest_fetched(store, fetched.withColumn("search", F.get(F.array(*map(F.lit, names)), C("search_no"))), run_ts)
+        spark.createDataFrame([(n, started[n], ends.get(i), after) for i, n in enumerate(names)], PROGRESS).write.mode("append").parquet(path)
+        todo = {names[i]: url for i, url in ends.items()}
+        if not todo:
+            break
+    return store.runs().where(C("run_id") > first_run)

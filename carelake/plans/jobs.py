@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from carelake.operators import audits, patient_views, reports
 from carelake.operators.corrections import missed_corrections as corrections_of
 from carelake.operators.dedup import first_versions, new_rows
+from carelake.operators.profile import column_profile
 from carelake.plans import etl, ingest
 from carelake.plans.export import export_reports
 from carelake.plans.scratch import fresh_dir
 from carelake.plans.warehouse import Warehouse
 from carelake.resources import ENCOUNTERS, MEDICATIONS, OBSERVATIONS, PATIENTS, RESOURCES, ResourceSpec
+from carelake.schemas import STORE_TABLES
 from carelake.sources import bundles, ndjson, server_pages
 from carelake.sources.landing import capped_scan as capped_landing_scan
 from carelake.sources.landing import read_landing, read_table
@@ -287,6 +289,14 @@ def load_from_server(spark, base_dir):
     return log.select("resource", "records_extracted", "records_loaded", "status")
 
 
+def resume_server_load(spark, base_dir):
+    """Load from the recorded searches, then take up those that broke off; one row per search."""
+    store = _store(spark)
+    searches, responses = read_table(spark, base_dir, "server_searches"), read_table(spark, base_dir, "server_responses")
+    ingest.ingest_searches(store, searches, responses, RUN_TS)
+    return ingest.resume_searches(store, searches, responses, SECOND_RUN_TS)
+
+
 # -- streams -------------------------------------------------------------------------
 def landing_paths(base_dir: str) -> dict[str, str]:
     """The landed files of each store table, as a pattern that also takes in files that arrive later."""
@@ -358,6 +368,14 @@ def missed_corrections(spark, base_dir):
         for s in RESOURCES)
 
 
+def store_profile(spark, base_dir):
+    """Missing, blank and distinct values of every column of the five stored tables, read by name as SQL does."""
+    store = _store(spark)
+    etl.require_success(etl.run_etl(store, etl.landing_sources(spark, base_dir), RUN_TS))
+    store.register_views()
+    return _union(column_profile(spark.table(name)).select(F.lit(name).alias("table_name"), "*") for name in STORE_TABLES)
+
+
 # -- reports ---------------------------------------------------------------------------
 def _planned(spark, base_dir, spec, columns=None):
     return etl.planned_store(_landed(spark, base_dir, spec), spec, RUN_TS, columns)

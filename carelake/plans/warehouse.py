@@ -13,7 +13,8 @@ micro-batch combines its streaming query's own id with the batch number, which
 only a replay of that same micro-batch repeats. A replay therefore replaces its
 own partial output instead of adding to it, and the ids it checks against are
 those of every *other* load.
-Nothing is ever updated or deleted in another load's partition. Concurrent
+Nothing is ever updated in another load's partition; the many small ones of
+micro-batches are merged (see ``merging``). Concurrent
 writers to one store are not supported; loads of one store run one at a time.
 """
 
@@ -30,6 +31,7 @@ from pyspark.sql import types as T
 
 from carelake import schemas
 from carelake.operators.dedup import Arrivals, first_arrivals
+from carelake.plans.merging import Folders, covered
 from carelake.resources import ResourceSpec
 
 C = F.col
@@ -62,6 +64,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.folders = Folders(spark)
 
     # -- layout -----------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -70,17 +73,11 @@ class Warehouse:
     def lineage_path(self, table: str) -> str:
         return os.path.join(self.root, "_lineage", table)
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
     def create_tables(self) -> None:
         """Create the five tables if absent, so reports work before any load."""
         for name, schema in schemas.STORE_TABLES.items():
             path = self.path(name)
-            if self._exists(path):
+            if self.folders.exists(path):
                 continue
             empty = self.spark.createDataFrame([], schema)
             if name == RUNS:
@@ -104,7 +101,12 @@ class Warehouse:
         schema = T.StructType(
             schemas.STORE_TABLES[table].fields + [T.StructField("load_id", T.StringType())]
         )
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.read_loads(self.path(table), schema)
+
+    def read_loads(self, path: str, schema: T.StructType | str) -> DataFrame:
+        """A table partitioned by load, without the micro-batches that have been merged into others."""
+        rows, merged = self.spark.read.schema(schema).parquet(path), covered(self.folders.load_ids(path))
+        return rows.where(~C("load_id").isin(merged)) if merged else rows
 
     def read(self, table: str) -> DataFrame:
         """A store table with exactly its declared columns, in order."""
@@ -128,7 +130,7 @@ class Warehouse:
         return df.select(spec.key)
 
     def lineage(self, table: str) -> DataFrame:
-        return self.spark.read.schema(LINEAGE_SCHEMA).parquet(self.lineage_path(table))
+        return self.read_loads(self.lineage_path(table), LINEAGE_SCHEMA)
 
     def runs(self) -> DataFrame:
         return self.read(RUNS)

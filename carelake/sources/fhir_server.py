@@ -8,8 +8,8 @@ parameters go on the first request only; later pages use the server's link.
 Disjoint searches (for example one per ``_lastUpdated`` slice) run in parallel.
 
 A failed page (non-200 status, unreadable body) ends its chain with one row
-whose ``resource`` is NULL and whose ``http_status`` and ``error`` say why, so
-the rows read before it stay usable. The resource is kept as JSON text;
+whose ``resource`` is NULL and whose ``http_status``, ``error`` and ``url`` say why and
+where, so the rows read before it stay usable and the search can be taken up there. The resource is kept as JSON text;
 ``plans.ingest.ingest_fetched`` loads it into a store.
 
 Options: ``base_url`` (required), ``searches`` (one per line, required),
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import http.client
 import json
+import re
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -29,7 +30,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = (
     "search_no int, search string, page_no int, entry_pos int, http_status int, "
-    "resource_type string, resource_id string, resource string, error string"
+    "resource_type string, resource_id string, resource string, error string, url string"
 )
 # transport(url, timeout) -> (http_status, body text or None)
 Transport = Callable[[str, float], tuple[int | None, str | None]]
@@ -55,6 +56,9 @@ class SearchPartition(InputPartition):
 
 
 def first_url(base_url: str, search: str, page_size: int) -> str:
+    """Where a search begins; one given as a whole url is taken up there."""
+    if re.match("https?://", search):
+        return search
     sep = "&" if "?" in search else "?"
     return f"{base_url.rstrip('/')}/{search}{sep}_count={page_size}"
 
@@ -87,7 +91,7 @@ class FhirSearchReader(DataSourceReader):
             if not isinstance(bundle, dict):
                 error = "http_error" if status != 200 else "unparseable"
                 yield (partition.search_no, partition.search, page_no, None, status,
-                       None, None, None, error)
+                       None, None, None, error, url)
                 return
             for pos, entry in enumerate(bundle.get("entry") or []):
                 resource = entry.get("resource") if isinstance(entry, dict) else None
@@ -98,7 +102,7 @@ class FhirSearchReader(DataSourceReader):
                 rid = resource.get("id")
                 yield (partition.search_no, partition.search, page_no, pos, status,
                        resource.get("resourceType"), None if rid is None else str(rid),
-                       json.dumps(resource, ensure_ascii=False), None)
+                       json.dumps(resource, ensure_ascii=False), None, url)
                 emitted += 1
             links = bundle.get("link") or []
             url = next((lk.get("url") for lk in links

@@ -26,6 +26,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.plans.merging import BatchMerger
 from carelake.plans.warehouse import Warehouse
 from carelake.resources import RESOURCES, ResourceSpec
 from carelake.sources import bundles, ndjson
@@ -49,12 +50,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now(UTC)
 
 
-def _run(stream: DataFrame, load_batch: Callable[[DataFrame, str], None], checkpoint: str) -> None:
-    """Run ``load_batch`` on each micro-batch with an id that only a replay of the batch repeats."""
+def _run(stream: DataFrame, load_batch: Callable[[DataFrame, str], None], checkpoint: str, store: Warehouse, tables: Sequence[str]) -> None:
+    """Run ``load_batch`` on each micro-batch with an id that only a replay of the batch repeats.
+
+    ``tables`` are the folders that the batches write; their small partitions are merged as they add up.
+    """
     started, query = threading.Event(), []
+    merger = BatchMerger(store.spark, tables, os.path.join(store.root, "_merging"))
 
     def with_id(batch: DataFrame, number: int) -> None:
         started.wait()
+        merger.before_batch(query[0].id, number)
         load_batch(batch, f"{query[0].id}-{number}")
 
     writer = stream.writeStream.foreachBatch(with_id).option("checkpointLocation", checkpoint)
@@ -63,6 +69,11 @@ def _run(stream: DataFrame, load_batch: Callable[[DataFrame, str], None], checkp
     query[0].awaitTermination()
 
 
+def _written(store: Warehouse, rejected: str) -> list[str]:
+    """The tables that a stream of several resource types writes."""
+    return [*(store.path(s.name) for s in RESOURCES), store.path(rejected), store.path("_stream_stats")]
+
+
 def _log(store: Warehouse, rows: list[tuple]) -> None:
     base = store.max_run_id()
     store.append_runs([(base + i, *r) for i, r in enumerate(rows, start=1)])
@@ -101,7 +112,7 @@ def stream_resources(
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing[spec.name])
         )
-        _run(reader, load_batch, os.path.join(checkpoint, spec.name))
+        _run(reader, load_batch, os.path.join(checkpoint, spec.name), store, [store.path(spec.name), store.lineage_path(spec.name)])
     return stored_lineage(store, [spec for spec in RESOURCES if spec.name in landing])
 
 
@@ -126,7 +137,7 @@ def _write_stats(store: Warehouse, rows: list[tuple], batch_id: str) -> None:
 
 def stream_stats(store: Warehouse) -> DataFrame:
     """Per resource: extracted and loaded rows and bad pages summed over all micro-batches."""
-    stats = store.spark.read.schema(STATS_SCHEMA).parquet(os.path.join(store.root, "_stream_stats"))
+    stats = store.read_loads(os.path.join(store.root, "_stream_stats"), STATS_SCHEMA)
     return stats.groupBy("resource").agg(
         F.sum("records_extracted").cast("bigint").alias("records_extracted"),
         F.sum("records_loaded").cast("bigint").alias("records_loaded"),
@@ -177,7 +188,7 @@ def stream_search_pages(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(pages_dir)
     )
-    _run(reader, load_batch, os.path.join(checkpoint, "search_pages"))
+    _run(reader, load_batch, os.path.join(checkpoint, "search_pages"), store, _written(store, "bad_pages"))
     totals = stream_stats(store)
     status = F.when(C("bad_pages") == 0, F.lit("success")).otherwise(
         F.concat(F.lit("partial: "), C("bad_pages").cast("string"), F.lit(" bad pages"))
@@ -214,11 +225,11 @@ def stream_export_lines(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(lines_dir)
     )
-    _run(reader, load_batch, os.path.join(checkpoint, "export_lines"))
+    _run(reader, load_batch, os.path.join(checkpoint, "export_lines"), store, _written(store, "quarantine"))
     return stream_stats(store).select("resource", "records_extracted", "records_loaded")
 
 
 def quarantined(store: Warehouse) -> DataFrame:
     """Lines set aside by the export-line stream: export_id, file_name, line_no, reason."""
     schema = "export_id string, file_name string, line_no bigint, reason string, load_id string"
-    return store.spark.read.schema(schema).parquet(os.path.join(store.root, "quarantine")).drop("load_id")
+    return store.read_loads(store.path("quarantine"), schema).drop("load_id")
