@@ -29,6 +29,9 @@ from carelake.llm.texts import map_texts, saved
 # No token of either kind crosses a place before a single space, and tokens on each side don't depend on the other.
 WORD_START = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 FRAGMENTS_JOINED = 16  # by one task, in one step of the tree
+TEXT_BYTES = 1 << 19  # encoded at once; the tokenizers need a few hundred times as much memory for a while
+WRITTEN_ROWS = 256  # whose groups are written at once
+GROUPED = "n_a long, n_b long, groups array<struct<a array<int>, b array<int>>>, links array<long>"
 FRAGMENT = "whole boolean, a array<int>, b array<int>, a_cuts array<int>, b_cuts array<int>"
 
 
@@ -135,6 +138,18 @@ def from_table(table: pa.Table) -> list[Fragment]:
     return [Fragment(w, *(c[i].values.to_numpy() for c in columns)) for i, w in enumerate(table["whole"].to_pylist())]
 
 
+def grouped(parts: list[Fragment]) -> list[pa.Array]:
+    """For whole texts: n_a, n_b, groups and links."""
+    found = [p if p.whole and len(p.a_cuts) else Fragment(False, *[np.zeros(0, np.int32)] * 4) for p in parts]
+    every = Fragment.join(found)  # a text ends with a cut, so texts don't run into one another
+    inner = [pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(ids, pa.int32()))
+             for ids, cuts in ((every.a, every.a_cuts), (every.b, every.b_cuts))]
+    ends = pa.array(np.cumsum([0] + [len(p.a_cuts) for p in found]), pa.int32())
+    links = every.a[every.a_cuts - 1].astype(np.int64) << 32 | every.b[every.b_cuts - 1]
+    return [pa.array([len(p.a) for p in found], pa.int64()), pa.array([len(p.b) for p in found], pa.int64()),
+            pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(inner, ["a", "b"])), pa.ListArray.from_arrays(ends, pa.array(links))]
+
+
 def long_text_fragments(documents: DataFrame, byte_level: str, pieces: bytes, range_bytes: int) -> DataFrame:
     """One fragment for each of (_row, _id, text), put together from byte ranges that all tasks share."""
     def cut(texts: list[str]) -> list[list]:
@@ -146,7 +161,7 @@ def long_text_fragments(documents: DataFrame, byte_level: str, pieces: bytes, ra
     def align(starts: list[int], ends: list[int], texts: list[bytes]) -> list[pa.Array]:
         return arrays(list(fragments(tokenizers(byte_level, pieces), texts, starts, ends)))
 
-    parts = saved(map_texts(ranges, align, FRAGMENT, inputs=3), "text-fragments")
+    parts = saved(map_texts(ranges, align, FRAGMENT, inputs=3, max_bytes=TEXT_BYTES), "text-fragments")
     schema = parts.schema
 
     def join(table: pa.Table) -> pa.Table:
@@ -178,27 +193,18 @@ def align(
     def encode(texts: list[str]) -> list[pa.Array]:
         known = tokenizers(byte_level, pieces)
         data = [b" " + t.encode() for t in texts]
-        return arrays(list(fragments(known, data, [0] * len(data), [*map(len, data)])))
-
-    parts = map_texts(rows.where(~long), encode, FRAGMENT).unionByName(
-        long_text_fragments(rows.where(long), byte_level, pieces, range_bytes))
+        return grouped(list(fragments(known, data, [0] * len(data), [*map(len, data)])))
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [p if p.whole and len(p.a_cuts) else Fragment(False, *[np.zeros(0, np.int32)] * 4) for p in from_table(pa.Table.from_batches([batch]))]
-            every = Fragment.join(found)  # a text ends with a cut, so texts don't run into one another
-            inner = [pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(ids, pa.int32()))
-                     for ids, cuts in ((every.a, every.a_cuts), (every.b, every.b_cuts))]
-            ends = pa.array(np.cumsum([0] + [len(p.a_cuts) for p in found]), pa.int32())
-            links = every.a[every.a_cuts - 1].astype(np.int64) << 32 | every.b[every.b_cuts - 1]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array([len(p.a) for p in found], pa.int64()), pa.array([len(p.b) for p in found], pa.int64()),
-                pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(inner, ["a", "b"])), pa.ListArray.from_arrays(ends, pa.array(links)),
-            ], names=["_row", id_column, "n_a", "n_b", "groups", "links"])
+            for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
+                columns = grouped(from_table(pa.Table.from_batches([row])))
+                yield pa.RecordBatch.from_arrays([row.column(0), row.column(1), *columns], names=["_row", "_id", "n_a", "n_b", "groups", "links"])
 
     id_type = rows.schema["_id"].dataType.simpleString()
-    return saved(parts.mapInArrow(
-        group, f"_row long, `{id_column}` {id_type}, n_a long, n_b long, groups array<struct<a array<int>, b array<int>>>, links array<long>"), "aligned-tokens")
+    short = map_texts(rows.where(~long), encode, GROUPED, max_bytes=TEXT_BYTES)
+    rest = long_text_fragments(rows.where(long), byte_level, pieces, range_bytes).mapInArrow(group, f"_row long, _id {id_type}, {GROUPED}")
+    return saved(short.unionByName(rest).withColumnRenamed("_id", id_column), "aligned-tokens")
 
 
 def count_links(aligned: DataFrame, block_rows: int = 1024, long_row: int = 20_000) -> DataFrame:
@@ -246,7 +252,7 @@ def written_groups(aligned: DataFrame) -> DataFrame:
     names = [*rest.columns, "groups"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, WRITTEN_ROWS) for whole in batches for i in range(0, whole.num_rows, WRITTEN_ROWS)):
             groups = batch.column(batch.num_columns - 1)
             sides = [groups.flatten().field(name) for name in ("a", "b")]
             sizes = np.column_stack([np.diff(s.offsets) for s in sides]).ravel()
