@@ -11,6 +11,7 @@ joining, so a tree of joins gives the whole text.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,9 +31,12 @@ from carelake.llm.texts import map_texts, saved
 # No token of either kind crosses a place before a single space, and tokens on each side don't depend on the other.
 WORD_START = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 FRAGMENTS_JOINED = 16  # by one task, in one step of the tree
-TEXT_BYTES = 1 << 19  # encoded at once; the tokenizers need a few hundred times as much memory for a while
-WRITTEN_ROWS = 256  # whose groups are written at once
-GROUPED = "n_a long, n_b long, groups array<struct<a array<int>, b array<int>>>, links array<long>"
+TEXT_BYTES = 1 << 20  # encoded at once
+GROUPED = "n_a long, n_b long, groups string, links array<long>"
+# How byte-level BPE splits a text before it merges bytes.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The faster of two encoders needs time by the square of a part's length, so texts with very long parts go to the other.
+LONG_PART = re.compile(rb"[^ ]{5000}|\s{5000}")
 FRAGMENT = "whole boolean, a array<int>, b array<int>, a_cuts array<int>, b_cuts array<int>"
 
 
@@ -50,6 +55,9 @@ class Tokenizers:
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(byte[c] for c in token)
+        # Ids follow the order of merges, which is all that the faster encoder needs to know.
+        merged = json.loads(byte_level)["model"]["vocab"].values()
+        self.fast_a = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks={self.a_bytes[i]: i for i in merged}, special_tokens={})
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
 
@@ -60,10 +68,9 @@ class Tokenizers:
     def encode(self, texts: list[bytes]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
         """For texts that begin with a space: whether both tokenizers keep their bytes, and the ids of each."""
         decoded = [t.decode() for t in texts]
-        a = self.a.encode_batch_fast(decoded, add_special_tokens=False)
         b = self.b.encode([t[1:] for t in decoded], num_threads=1)  # it adds the space
-        for text, x, y in zip(texts, a, b):
-            x = x.ids
+        for text, part, y in zip(texts, decoded, b):
+            x = self.a.encode(part, add_special_tokens=False).ids if LONG_PART.search(text) else self.fast_a.encode_ordinary(part)
             same = b"".join([self.a_bytes[i] for i in x]) == text == b"".join([self.b_bytes[i] for i in y])
             yield same, np.array(x, np.int32), np.array(y, np.int32)
 
@@ -142,12 +149,24 @@ def grouped(parts: list[Fragment]) -> list[pa.Array]:
     """For whole texts: n_a, n_b, groups and links."""
     found = [p if p.whole and len(p.a_cuts) else Fragment(False, *[np.zeros(0, np.int32)] * 4) for p in parts]
     every = Fragment.join(found)  # a text ends with a cut, so texts don't run into one another
-    inner = [pa.ListArray.from_arrays(pa.array(np.append(0, cuts), pa.int32()), pa.array(ids, pa.int32()))
-             for ids, cuts in ((every.a, every.a_cuts), (every.b, every.b_cuts))]
-    ends = pa.array(np.cumsum([0] + [len(p.a_cuts) for p in found]), pa.int32())
+    rows = np.cumsum([0] + [len(p.a_cuts) for p in found])
     links = every.a[every.a_cuts - 1].astype(np.int64) << 32 | every.b[every.b_cuts - 1]
     return [pa.array([len(p.a) for p in found], pa.int64()), pa.array([len(p.b) for p in found], pa.int64()),
-            pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(inner, ["a", "b"])), pa.ListArray.from_arrays(ends, pa.array(links))]
+            pa.array(written(every, rows), pa.string()), pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(links))]
+
+
+def written(fragment: Fragment, rows: np.ndarray) -> list[str]:
+    """The groups of each row as text; rows are the numbers of groups before each row and at the end."""
+    sizes = np.column_stack([np.diff(fragment.a_cuts, prepend=0), np.diff(fragment.b_cuts, prepend=0)]).ravel()
+    ends = np.cumsum(sizes)  # of each side of each group, in the order in which they are written
+    ids, sign = np.empty(sizes.sum(), np.int32), np.zeros(sizes.sum(), np.int8)
+    side = np.repeat(np.arange(len(sizes)) % 2, sizes)
+    ids[side == 0], ids[side == 1] = fragment.a, fragment.b
+    sign[ends[::2] - 1], sign[ends[1::2] - 1] = 1, 2
+    pieces = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array([",", "|", ";"]).take(pa.array(sign)), "")
+    text = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
+    at = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy()))[np.append(0, ends[1::2])][rows]
+    return [text[s : max(s, e - 1)].decode() for s, e in zip(at[:-1], at[1:])]
 
 
 def long_text_fragments(documents: DataFrame, byte_level: str, pieces: bytes, range_bytes: int) -> DataFrame:
@@ -180,8 +199,9 @@ def long_text_fragments(documents: DataFrame, byte_level: str, pieces: bytes, ra
 def align(
     documents: DataFrame, byte_level: str, pieces: bytes, id_column: str = "doc_id", text_column: str = "text", range_bytes: int = 1 << 17,
 ) -> DataFrame:
-    """Per document: its id, n_a, n_b and groups, an array of (a, b), the ids of both tokenizers between common ends.
+    """Per document: its id, n_a, n_b and groups, the ids of both tokenizers between common ends.
 
+    Groups are written as ``a1,a2|b1;a3|b2,b3``: those of a, then those of b that stand for them.
     byte_level is the JSON of a byte-level BPE tokenizer and gets the text with a space before it; pieces is a
     SentencePiece BPE model, which adds that space itself. A null or empty text, and one whose bytes a tokenizer
     changes, has no tokens. Every row gives one, repeated ones too; other columns are not carried. The result is
@@ -244,28 +264,3 @@ def count_links(aligned: DataFrame, block_rows: int = 1024, long_row: int = 20_0
         return pa.table({"_row": rows["_row"], "count_sum": np.diff(n[ends]), "n_best": np.diff(is_best[ends])})
 
     return blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(look_up, "_row long, count_sum long, n_best long")
-
-
-def written_groups(aligned: DataFrame) -> DataFrame:
-    """The rows of align() without links, and with groups written as ``a1,a2|b1;a3|b2,b3``."""
-    rest = aligned.drop("groups", "links")
-    names = [*rest.columns, "groups"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(i, WRITTEN_ROWS) for whole in batches for i in range(0, whole.num_rows, WRITTEN_ROWS)):
-            groups = batch.column(batch.num_columns - 1)
-            sides = [groups.flatten().field(name) for name in ("a", "b")]
-            sizes = np.column_stack([np.diff(s.offsets) for s in sides]).ravel()
-            ends = np.cumsum(sizes)  # of each side of each group, in the order in which they are written
-            ids, sign = np.empty(sizes.sum(), np.int32), np.zeros(sizes.sum(), np.int8)
-            side = np.repeat(np.arange(len(sizes)) % 2, sizes)
-            ids[side == 0], ids[side == 1] = (s.flatten() for s in sides)
-            sign[ends[::2] - 1], sign[ends[1::2] - 1] = 1, 2
-            written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array([",", "|", ";"]).take(pa.array(sign)), "")
-            starts = np.append(0, np.cumsum(pc.binary_length(written).to_numpy()))[np.append(0, ends[1::2])]
-            text = b"" if not len(written) else written.buffers()[2].to_pybytes()
-            rows = starts[np.append(0, np.cumsum(np.diff(groups.offsets)))]
-            texts = [text[s : max(s, e - 1)].decode() for s, e in zip(rows[:-1], rows[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=names)
-
-    return aligned.select(names).mapInArrow(run, rest.withColumn("groups", F.lit("")).schema)

@@ -58,16 +58,14 @@ def test_alignment_and_counts(spark, models, texts):
     aligned = alignment.align(rows, *models, range_bytes=500)
     assert aligned.columns == ["_row", "doc_id", "n_a", "n_b", "groups", "links"]
     counts = {r._row: r for r in alignment.count_links(aligned, block_rows=7, long_row=300).collect()}
-    written = {r._row: r.groups for r in alignment.written_groups(aligned).collect()}
     got = aligned.collect()
     assert sorted(r.doc_id for r in got) == list(range(len(texts)))
     for r in got:
         groups = want[r.doc_id]
-        assert [(g.a, g.b) for g in r.groups] == groups, texts[r.doc_id]
+        assert r.groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups), texts[r.doc_id]
         assert (r.n_a, r.n_b) == (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups))
         links = [(a[-1], b[-1]) for a, b in groups]
         assert (counts[r._row].count_sum, counts[r._row].n_best) == (sum(count[x] for x in links), sum(count[x] == most[x[1]] for x in links))
-        assert written[r._row] == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
 
 
 def test_ranges_cover_a_text_once():
@@ -89,6 +87,13 @@ def test_joining_fragments_is_associative(models):
         assert getattr(flat, name).tolist() == getattr(tree, name).tolist()
 
 
+def test_both_encoders_agree(models):
+    known, r = alignment.Tokenizers(*models), random.Random(7)
+    tokens = [t.decode(errors="ignore").strip() for t in known.a_bytes]
+    texts = [" " + "".join(r.choices(tokens, k=r.randrange(1, 6))) for _ in range(20_000)]
+    assert [e.ids for e in known.a.encode_batch_fast(texts, add_special_tokens=False)] == [known.fast_a.encode_ordinary(t) for t in texts]
+
+
 def test_empty_table(spark, models):
     aligned = alignment.align(spark.createDataFrame([], SCHEMA), *models)
-    assert aligned.count() == alignment.count_links(aligned).count() == alignment.written_groups(aligned).count() == 0
+    assert aligned.count() == alignment.count_links(aligned).count() == 0
