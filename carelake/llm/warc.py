@@ -11,21 +11,24 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.llm.texts import map_texts, slices
+from carelake.llm.texts import map_texts, saved, slices
 
 END = "\r\n\r\n"
 #: Characters of a segment, bytes of a transfer chunk's characters, and records of a file.
 SEGMENT, CHUNK, FILE_RECORDS = 32_768, 8_192, 4_096
 #: Payloads from this size on are stored once.
 MIN_REVISIT = 1_000
-RECORD_ID = "<urn:page:%s>"
+#: The profile of revisit records whose payload is that of the record they refer to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def chunked(payload: str) -> str:
@@ -46,24 +49,29 @@ def unchunked(body: bytes) -> bytes:
         at = line + 4 + size
 
 
-def records(page_id: int, url: str | None, payload: str, digest: str, refers_to: int | None) -> Iterator[str]:
-    """The WARC records of a page, without the line breaks that end each."""
-    head = f"WARC-Target-URI: {' '.join((url or '').split())}\r\nWARC-Payload-Digest: sha1:{digest}\r\nX-Page-Id: {page_id}\r\n"
-    own = RECORD_ID % page_id
-    if refers_to is not None:
+def records(archive: uuid.UUID, date: str, page: dict) -> Iterator[str]:
+    """The WARC records of a numbered page, without the line breaks that end each.
+
+    A record's id follows from the archive's and the page's number, so a repeated task writes the same ids.
+    """
+    name = lambda row, part=1: f"<urn:uuid:{uuid.uuid5(archive, f'{row}:{part}')}>"
+    start = lambda kind, part=1: f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {name(page['row'], part)}\r\nWARC-Date: {date}\r\n"
+    head = f"WARC-Target-URI: {' '.join((page['url'] or '').split())}\r\nWARC-Payload-Digest: sha1:{page['digest']}\r\n"
+    if page["id"] is not None:
+        head += f"X-Page-Id: {page['id']}\r\n"
+    if page["kept"] is not None:
         block = f"HTTP/1.1 200 OK{END}"
-        yield (f"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: {own}\r\nWARC-Refers-To: {RECORD_ID % refers_to}\r\n{head}"
-               f"Content-Type: application/http;msgtype=response\r\nContent-Length: {len(block.encode())}{END}{block}")
+        yield (f"{start('revisit')}WARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: {name(page['kept'])}\r\n{head}"
+               f"Content-Type: application/http;msgtype=response\r\nContent-Length: {len(block)}{END}{block}")
         return
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked{END}{chunked(payload)}"
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked{END}{chunked(page['html'])}"
     parts = [block[i : i + SEGMENT] for i in range(0, len(block), SEGMENT)]
     for n, part in enumerate(parts, 1):
-        kind, record = ("response", own) if n == 1 else ("continuation", f"{own[:-1]}:{n}>")
-        lines = [f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: {record}\r\n{head if n == 1 else ''}"]
+        lines = [start("response") + head if n == 1 else start("continuation", n)]
         if len(parts) > 1:
             lines.append(f"WARC-Segment-Number: {n}\r\n")
         if n > 1:
-            lines.append(f"WARC-Segment-Origin-ID: {own}\r\n")
+            lines.append(f"WARC-Segment-Origin-ID: {name(page['row'])}\r\n")
             if n == len(parts):
                 lines.append(f"WARC-Segment-Total-Length: {len(block.encode())}\r\n")
         yield "".join(lines) + f"Content-Type: application/http;msgtype=response\r\nContent-Length: {len(part.encode())}{END}{part}"
@@ -71,29 +79,33 @@ def records(page_id: int, url: str | None, payload: str, digest: str, refers_to:
 
 def write_archive(
     pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
+    date: datetime | None = None,
 ) -> None:
-    """Write every page with an id into gzip-compressed WARC files in a new folder.
+    """Write every page into gzip-compressed WARC files in a new folder, dated now unless a date is given.
 
-    Of pages with equal payloads of at least 1000 bytes, the one with the largest id is stored and the
-    others refer to it. A null page is an empty payload. Ids must be unique; of repeated rows with an
-    id, readers see one. Pages with a null id cannot be named in an archive and are left out.
+    Of pages with equal payloads of at least 1000 bytes, one with the largest id is stored and the others
+    refer to it. A null page is an empty payload. Ids may be null or repeated: every row has its own record.
     """
     html = F.coalesce(F.col(html_column), F.lit(""))
-    rows = pages.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.sha1(html.cast("binary")).alias("digest"),
-        F.octet_length(html).alias("size"), html.alias("html"))
-    stored = rows.where(F.col("size") >= MIN_REVISIT).groupBy("digest").agg(F.max("id").alias("kept"), F.count("*").alias("n"))
+    # The numbers tell repeated rows apart. They are stored, so that they stay the same.
+    rows = saved(pages.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(url_column).alias("url"),
+        F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"), html.alias("html")), "numbered-pages")
+    large = rows.where(F.col("size") >= MIN_REVISIT)
+    stored = large.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("n")).where("n > 1")
     revisits = (
-        rows.where(F.col("size") >= MIN_REVISIT).select("id", "digest")
-        .join(stored.where("n > 1").select("digest", "kept"), "digest").where("id < kept").select("id", "kept").distinct()
+        large.select("row", "digest").join(stored.select("digest", F.col("last.row").alias("kept")), "digest")
+        .where("row != kept").select("row", "kept")
     )
-    written = rows.join(revisits, "id", "left").select("id", "url", "digest", "kept", "html")
+    written = rows.join(revisits, "row", "left").select("row", "id", "url", "digest", "kept", "html")
     schema = T.StructType([T.StructField("value", T.StringType())])
+    archive = uuid.uuid4()
+    at = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, 4, 4 << 20):
-                found = [r for row in part.to_pylist() for r in records(row["id"], row["url"], row["html"], row["digest"], row["kept"])]
+            for part in slices(batch, 5, 4 << 20):
+                found = [record for page in part.to_pylist() for record in records(archive, at, page)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["value"])
 
     # A record ends with two line breaks, which the text writer puts after each value.
@@ -167,7 +179,7 @@ def reassemble(found: DataFrame) -> DataFrame:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived page: page_id, url, record_type, refers_to, payload_bytes and payload_digest (SHA-1).
 
-    A revisit has the size and digest of the response that it refers to, measured on its payload.
+    refers_to is the page id of the response that a revisit refers to. A revisit has the size and digest of the response that it refers to, measured on its payload.
     """
     def measured(blocks: list[bytes]) -> list:
         payloads = []
@@ -176,14 +188,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             payloads.append(unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body)
         return [[len(x) for x in payloads], [hashlib.sha1(x).hexdigest() for x in payloads]]
 
-    number = lambda c: F.regexp_extract(c, r"(\d+|-\d+)>?$", 1).cast("long")
     pages = map_texts(
-        reassemble(read_records(spark, path)).select("type", "page", "url", "refers_to", "block"), measured,
+        reassemble(read_records(spark, path)).select("origin", "type", "page", "url", "refers_to", "block"), measured,
         "payload_bytes bigint, payload_digest string")
-    pages = pages.select(F.col("page").cast("long").alias("page_id"), "url", F.col("type").alias("record_type"),
-                         F.when(F.col("refers_to").isNotNull(), number(F.col("refers_to"))).alias("refers_to"), "payload_bytes", "payload_digest")
-    first = pages.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
+    pages = pages.withColumn("page", F.col("page").cast("long"))
+    first = pages.where("type = 'response'").select(
+        F.col("origin").alias("refers_to"), F.col("page").alias("_page"), F.col("payload_bytes").alias("_bytes"), F.col("payload_digest").alias("_digest"))
     return pages.join(first, "refers_to", "left").select(
-        "page_id", "url", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+        F.col("page").alias("page_id"), "url", F.coalesce("_bytes", "payload_bytes").alias("payload_bytes"),
+        F.coalesce("_digest", "payload_digest").alias("payload_digest"), F.col("type").alias("record_type"), F.col("_page").alias("refers_to"))
