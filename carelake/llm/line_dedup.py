@@ -7,7 +7,11 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.texts import saved
+
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: A line is common if it makes up more than one in so many of all shared lines, so at most this many are.
+COMMON = 10_000
 
 
 def line_key(line):
@@ -27,9 +31,11 @@ def drop_shared_lines(
     Rows with a null id are returned unchanged and count for no line; rows that repeat an id count as
     one document.
 
+    Columns of the input named n_lines or n_dropped are replaced.
+
     Only 128-bit hashes of lines are shuffled to count documents; texts are moved once, to meet the
-    positions of the lines they lose. Counts are combined before each shuffle, so a line that a third
-    of all documents hold costs no task more than others.
+    positions of the lines they lose. Common lines, 10,000 at most, are broadcast and their places are
+    spread over all tasks, so a line that a third of all documents hold costs no task more than others.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     row = [F.col(id_column).alias("_doc"), F.xxhash64(text).alias("_version")]
@@ -40,13 +46,18 @@ def drop_shared_lines(
         .where(F.char_length("_key") >= min_chars)
         .select("_doc", "_version", "_pos", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2"))
     )
-    shared = (
-        lines.select("_h1", "_h2", "_doc").distinct()
-        .groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.min("_doc").alias("_keeper"))
-        .where(F.col("_n") >= max(2, min_documents)).drop("_n")
-    )
+    shared = saved(
+        lines.groupBy("_h1", "_h2", "_doc").agg(F.count("*").alias("_places"))
+        .groupBy("_h1", "_h2").agg(F.count("*").alias("_n"), F.min("_doc").alias("_keeper"), F.sum("_places").alias("_places"))
+        .where(F.col("_n") >= max(2, min_documents)).drop("_n"), "shared-lines")
+    places = shared.agg(F.sum("_places")).first()[0] or 0
+    common = shared.where(F.col("_places") > places / COMMON).select("_h1", "_h2", F.col("_keeper").alias("_common_keeper"))
+    # Places of common lines have their answer here. They pass the next join under a hash of their own, which finds nothing.
+    spread = F.when(F.col("_common_keeper").isNull(), F.col("_h1")).otherwise(F.xxhash64("_doc", "_pos"))
     dropped = (
-        lines.join(shared, ["_h1", "_h2"]).where(F.col("_doc") != F.col("_keeper"))
+        lines.join(F.broadcast(common), ["_h1", "_h2"], "left").withColumn("_h1", spread)
+        .join(shared.select("_h1", "_h2", "_keeper"), ["_h1", "_h2"], "left")
+        .where(F.col("_doc") != F.coalesce("_common_keeper", "_keeper"))
         .groupBy("_doc", "_version").agg(F.collect_set("_pos").alias("_dropped"))
     )
     own = F.coalesce(F.col(f"d.{text_column}"), F.lit(""))
@@ -62,4 +73,4 @@ def drop_shared_lines(
     ]
     return found.select(
         *columns, F.size(parts).cast("long").alias("n_lines"),
-        F.coalesce(F.size("x._dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.when(F.col("x._dropped").isNull(), 0).otherwise(F.size("x._dropped")).cast("long").alias("n_dropped"))
