@@ -1,8 +1,10 @@
 """Passages of benchmark items within documents, found by edit distance on words.
 
-An item with at most k edited words, cut into k + 1 pieces, keeps at least one piece as it was. So the
-pieces of all items are looked up at every word of a document, and each place where one occurs is
-verified by exact edit distance. The recall is 1 for items of any length and any edits within the limit.
+Windows of items and documents are read by random walks: at each step a walk notes the word under it, and
+a coin that depends on word and step tells whether it moves on. Two walks with the same coins fall into
+step again soon after an edit, so a small edit distance becomes a small Hamming distance between what they
+note. A few sampled steps are a window's key. Equal keys give candidates, over as many repeats with other
+coins as an item's length needs for the target recall; exact edit distance decides.
 Before that, 64-bit signatures of words sort out the places that lack too many of the item's words.
 """
 
@@ -12,13 +14,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.texts import map_texts
+from carelake.llm.texts import map_texts, saved
 
 #: Vowel signs and tone marks of Thai, Lao, Burmese and Khmer, which belong to the letter before them.
 MARKS = "\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0ebc\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3"
@@ -28,6 +31,10 @@ LETTERS = "\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u31
 UNSPACED = re.compile(rf"[^\w\s{LETTERS}]*([{LETTERS}][{MARKS}]*)[^\w\s{LETTERS}]*")
 #: Words of items that are searched in one pass, and places that are looked at together.
 PASS_WORDS, PLACES = 500_000, 1 << 20
+#: Share of items with the most edits allowed that the search finds at least, whatever their length.
+RECALL = 0.998
+#: Items of fewer words match as they are. Repeats are measured on items up to the second length, as longer ones need no more.
+SHORTEST, MEASURED = 5, 80
 
 
 def split(text: str | None) -> list[str]:
@@ -68,6 +75,67 @@ def run_keys(ids: np.ndarray, size: int) -> np.ndarray:
     return keys
 
 
+def window_words(length: int) -> int:
+    """The words of an item's windows: about a third of a long item, all of the shortest."""
+    return 5 if length < 30 else 10 if length < 60 else 20
+
+
+def sampled_steps(length: int) -> int:
+    """How many steps make a key: fewer for short items, whose edits leave only short runs."""
+    return 2 if length < 10 else 3 if length < 20 else 4
+
+
+def walk_keys(ids: np.ndarray, window: int, repeat: int, stride: int = 1) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(places, keys, last places) of the windows that start at every stride-th word, by the number of sampled steps.
+
+    Windows whose sampled steps see an unknown word or one word twice have no key.
+    """
+    random = np.random.default_rng([window, repeat])
+    steps = np.sort(random.choice(np.arange(1, 2 * window), 3, replace=False)).tolist()
+    ids = np.concatenate([ids, np.zeros(2 * window, np.int64)])
+    coins = mix(mix(ids.astype(np.uint64) ^ random.integers(1 << 63, dtype=np.uint64))).view(np.int64)
+    start = np.arange(0, len(ids) - 2 * window, stride)
+    start = start[ids[start] > 0]
+    at, last, keys, found = start, start, mix(ids[start].view(np.uint64)), {}
+    for step in range(steps[-1] + 1):
+        if step in steps:
+            words = ids[at]
+            good = np.flatnonzero((at > last) & (words > 0))
+            start, at, last = start[good], at[good], at[good]
+            keys = mix(keys[good] ^ words[good].view(np.uint64))
+            found[len(found) + 2] = start, keys, last
+        at = at + (coins[at] >> step & 1)
+    return found
+
+
+def item_keys(ids: np.ndarray, ends: np.ndarray, window: int, samples: int, repeat: int) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) of the windows that end within their item; ends has where each word's item ends."""
+    places, keys, last = walk_keys(ids, window, repeat)[samples]
+    inside = last < ends[places]
+    return places[inside], keys[inside]
+
+
+@lru_cache(maxsize=None)
+def repeats_needed(length: int, edits: int) -> int:
+    """Repeats after which RECALL of 500 made-up items of this length, each with so many edits, share a key with their copy."""
+    if length > MEASURED:
+        return repeats_needed(MEASURED, -(-edits * MEASURED // length))
+    random, count, window = np.random.default_rng(length), 500, window_words(length)
+    items = random.integers(1, 1 << 40, (count, length))
+    copies = []
+    for item in items.tolist():
+        for at in sorted(random.choice(length, edits, replace=False).tolist(), reverse=True):
+            item[at : at + 1] = [[], [item[at], 0], [0]][random.integers(3)]
+        copies += [0] * int(random.integers(window)) + item
+    text, ends, found = np.array(copies), np.repeat(np.arange(1, count + 1) * length, length), np.zeros(count, bool)
+    for repeat in range(64):
+        places, keys = item_keys(items.ravel(), ends, window, sampled_steps(length), repeat)
+        found[places[np.isin(keys, walk_keys(text, window, repeat, window // 5)[sampled_steps(length)][1])] // length] = True
+        if found.mean() >= RECALL:
+            break
+    return repeat + 1
+
+
 def signatures(ids: np.ndarray) -> np.ndarray:
     """One of 64 bits for each known word, none for the unknown word 0."""
     return np.where(ids > 0, np.uint64(1) << (mix(ids.astype(np.uint64)) >> np.uint64(58)), np.uint64(0))
@@ -99,7 +167,7 @@ def best_distance(item: list[int], text: list[int]) -> tuple[int, int]:
 
 @dataclass
 class ItemIndex:
-    """Items of one pass: their words as numbers and the sorted hashes of their windows."""
+    """Items of one pass: their words as numbers and the sorted keys of their windows."""
     ids: list[int]
     max_edit_share: float
     vocabulary: dict[str, int] = field(default_factory=dict)
@@ -109,7 +177,8 @@ class ItemIndex:
     lengths: np.ndarray | None = None
     limits: np.ndarray | None = None  # the most edits of each item
     signs: np.ndarray | None = None
-    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
+    whole: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)  # the shortest items, by length
+    tables: dict[tuple[int, int], dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]] = field(default_factory=dict)  # by window and repeat
 
     def add(self, texts: list[list[str]]) -> "ItemIndex":
         number = lambda w: self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
@@ -119,19 +188,34 @@ class ItemIndex:
         self.lengths = np.array([len(x) for x in self.items])
         self.limits = np.array([int(self.max_edit_share * len(x)) for x in self.items])
         self.signs = np.array([np.bitwise_or.reduce(signatures(np.array(x))) for x in self.items], np.uint64)
-        pieces = defaultdict(list)
-        for i, (item, limit) in enumerate(zip(self.items, self.limits.tolist())):
-            count = min(limit + 1, len(item))
-            cuts = [len(item) * k // count for k in range(count + 1)]
-            for start, end in zip(cuts, cuts[1:]):
-                pieces[end - start].append((i, start, item[start:end]))
-        for size, found in sorted(pieces.items()):
-            owner, shift, flat = (np.array(x) for x in zip(*found))
-            keys = run_keys(flat.ravel(), size)[::size]
-            order = np.argsort(keys, kind="stable")
-            self.tables[size] = (keys[order], owner[order], shift[order])
+        table = lambda keys, owner, shift: tuple(x[np.argsort(keys, kind="stable")] for x in (keys, owner, shift))
+        kinds = defaultdict(list)
+        for i, length in enumerate(self.lengths.tolist()):
+            kinds[(0, length, 0) if length < SHORTEST else (window_words(length), sampled_steps(length), repeats_needed(length, int(self.limits[i])))].append(i)
+        for (window, samples, repeats), found in sorted(kinds.items()):
+            flat = np.fromiter(chain.from_iterable(self.items[i] for i in found), np.int64)
+            sizes = self.lengths[found]
+            ends = np.cumsum(sizes)
+            owner, start = np.repeat(found, sizes), np.repeat(ends - sizes, sizes)
+            if not window:
+                self.whole[samples] = table(run_keys(flat, samples)[::samples], np.array(found), np.zeros(len(found), np.int64))
+            for repeat in range(repeats):
+                places, keys = item_keys(flat, np.repeat(ends, sizes), window, samples, repeat)
+                tables = self.tables.setdefault((window, repeat), {})
+                new = keys, owner[places], places - start[places]
+                tables[samples] = table(*(np.concatenate(x) for x in zip(tables[samples], new)) if samples in tables else new)
         return self
 
+    def lookups(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """(places in the text, their keys, the items' keys that they are looked up in)."""
+        for length, table in self.whole.items():
+            keys = run_keys(ids, length)
+            yield np.arange(len(keys)), keys, table
+        for (window, repeat), tables in self.tables.items():
+            found = walk_keys(ids, window, repeat, window // 5)
+            for samples, table in tables.items():
+                yield *found[samples][:2], table
+
     def candidates(self, ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Distinct (text, item, place): where in a text an item may begin, in steps of 4 words.
 
@@ -144,9 +228,8 @@ class ItemIndex:
             spans.append(spans[-1].copy())
             spans[-1][:-reach] |= spans[-2][reach:]
         spans = np.stack(spans)
-        for size, (keys, owner, shift) in self.tables.items():
-            own = run_keys(ids, size)
-            # Most runs are sorted out by a few bits of their hash.
+        for places, own, (keys, owner, shift) in self.lookups(ids):
+            # Most windows are sorted out by a few bits of their hash.
             seen = np.zeros(1 << 22, bool)
             seen[keys >> np.uint64(42)] = True
             hit = np.flatnonzero(seen[own >> np.uint64(42)])
@@ -158,7 +241,7 @@ class ItemIndex:
             for i, j in zip(cuts, cuts[1:]):
                 many = n[i:j]
                 entry = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low[i:j], many)
-                item, at = owner[entry], np.repeat(hit[i:j], many)
+                item, at = owner[entry], np.repeat(places[hit[i:j]], many)
                 begin, limit = at - shift[entry], self.limits[item]
                 start = np.maximum(begin - limit, 0)
                 end = np.minimum(begin + self.lengths[item] + limit, len(ids))
@@ -218,19 +301,23 @@ def find_contamination(
     An item is held if a run of the document's words turns into it by edits of at most max_edit_share of
     its words, so one of fewer words than an edit needs (5 at a share of 0.2) only if it occurs as it is.
     edits are the fewest of any run and end_word counts the words up to its end. In scripts without spaces
-    each character counts as a word. Items that are null or have no word match nothing. Items are searched
-    in passes of 500,000 words, each against all documents, so the index that tasks receive is bounded.
+    each character counts as a word. Items that are null or have no word match nothing. Of longer items with
+    the most edits allowed, at least 99 % are found. Items are searched in passes of 500,000 words, one after
+    another and each against all documents, so the index in memory is bounded.
     Null and empty texts hold nothing; other columns are ignored.
     """
     read = documents.select(F.col(id_column), F.col(text_column)).where(F.col(text_column).isNotNull())
     item_type = items.schema[item_id_column].dataType.simpleString()
     kind = f"found array<struct<item {item_type}, edits int, similarity double, end_word bigint>>"
-    found = [map_texts(read, lambda texts, index=index: [index.search(texts)], kind)
-             for index in item_indexes(items, item_id_column, item_text_column, max_edit_share)]
-    if not found:
-        found = [read.select(id_column, F.lit(None).cast(kind.partition(" ")[2]).alias("found"))]
-    whole = found[0]
-    for other in found[1:]:
-        whole = whole.unionByName(other)
+    search = lambda index: map_texts(read, lambda texts: [index.search(texts)], kind)
+    indexes = item_indexes(items, item_id_column, item_text_column, max_edit_share)
+    index, whole = next(indexes, None), None
+    while index:
+        found, index = search(index), next(indexes, None)
+        if index or whole:  # the result is stored, so that its index can be freed
+            found = saved(found.where(F.size("found") > 0), "benchmark-pass")
+        whole = whole.unionByName(found) if whole else found
+    if whole is None:
+        whole = read.select(id_column, F.lit(None).cast(kind.partition(" ")[2]).alias("found"))
     row = whole.select(F.col(id_column).alias("_id"), F.explode("found").alias("_found"))
     return row.select(F.col("_id").alias(id_column), F.col("_found.item").alias(item_id_column), "_found.edits", "_found.similarity", "_found.end_word")
