@@ -47,14 +47,14 @@ def map_texts(df: DataFrame, fn: Callable[..., list], columns: str, inputs: int
     return df.mapInArrow(run, schema)
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write df as Parquet into the cluster's shared checkpoint folder and read it back.
 
     This cuts the lineage against durable files, so a lost executor never repeats the work behind df.
     """
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

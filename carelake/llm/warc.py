@@ -90,7 +90,7 @@ def write_archive(
     # The numbers tell repeated rows apart. They are stored, so that they stay the same.
     rows = saved(pages.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(url_column).alias("url"),
-        F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"), html.alias("html")), "numbered-pages")
+        F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"), html.alias("html")), "numbered-pages", "zstd")
     large = rows.where(F.col("size") >= MIN_REVISIT)
     stored = large.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("n")).where("n > 1")
     revisits = (
