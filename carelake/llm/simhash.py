@@ -6,6 +6,9 @@ in each of 16 segments. The Manhattan distance of two such count vectors never e
 differing bits, so vectors further apart than the limit need no comparison. On the integer grid, two
 vectors are within distance 2r exactly if the balls of radius r around them share a cell, which turns
 the range join into an equality join on cells.
+
+Joins are hinted as merge joins: tables of numbers compress so well that Spark, which goes by their compressed size,
+would otherwise send millions of rows through the driver to every task.
 """
 
 from __future__ import annotations
@@ -117,11 +120,11 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be an even number")
     cells = _expand(distinct, grid_cells, max_bits // 2).where("key >= 0")
     sizes = cells.groupBy("key").count().where("count > 1")
-    shared = saved(cells.join(sizes, "key"), "fingerprint-cells")
+    shared = saved(cells.join(sizes.hint("merge"), "key"), "fingerprint-cells")
     small = shared.where(F.col("count") <= SMALL_CELL)
     left, right = (small.select("key", F.col("fingerprint").alias(x)) for x in "ab")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    pairs = left.join(right, "key").where((F.col("a") < F.col("b")) & close).select("a", "b")
+    pairs = left.join(right.hint("merge"), "key").where((F.col("a") < F.col("b")) & close).select("a", "b")
     crowded = shared.where(F.col("count") > SMALL_CELL).select("fingerprint").distinct()
     return pairs.unionByName(_links_by_bit(crowded, max_bits // 2))
 
@@ -140,9 +143,9 @@ def near_duplicate_groups(
     prints = saved(fingerprints(documents, id_column, text_column, shingle_words), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first"))
     roots = connected_components(link_fingerprints(firsts.select("fingerprint"), max_bits))
-    rooted = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    rooted = firsts.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = rooted.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
