@@ -43,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")  # rows without an id come last
     groups = simhash.near_duplicate_groups(rows.select(key.alias("_key"), "text"), "_key", shingle_words=3, max_bits=2)
     first = groups.where("_key = component_id").select("_key._row")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    # There are nearly as many first rows as documents: too many to broadcast.
+    return rows.join(first.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
