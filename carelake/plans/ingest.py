@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans.etl import load_logged, require_success
 from carelake.plans.warehouse import Warehouse, new_load_id, whole_seconds
-from carelake.resources import RESOURCES, SUPPORTED_TYPES
+from carelake.resources import RESOURCES, SUPPORTED_TYPES, ResourceSpec
 from carelake.sources import bundles, ndjson, server_pages
 
 C = F.col
@@ -29,25 +30,48 @@ SEARCH_ORDER = ("search_seq", "page_no", "entry_pos")
 BAD_PAGE_COLUMNS = ("page_seq", "search_id", "resource_type", "page_no", "http_status", "reason")
 
 
-def _stage(store: Warehouse, df: DataFrame, name: str, part_col: str) -> str:
+@contextmanager
+def _staged(store: Warehouse, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """df, written once into a folder by its column _kind; the folder is removed afterwards."""
     path = os.path.join(store.root, "_staging", f"{name}-{uuid.uuid4().hex[:8]}")
-    df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
-    return path
+    df.write.mode("errorifexists").partitionBy("_kind").parquet(path)
+    try:
+        yield store.spark.read.schema(df.schema).parquet(path)
+    finally:
+        store.folders.remove(path)
+
+
+@contextmanager
+def staged_pages(store: Warehouse, pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The resources of supported types on good search pages, and the bad pages, parsed and staged."""
+    parsed = bundles.parse_pages(pages)
+    # One staged write: good pages exploded to entries, bad pages as one row each.
+    good = bundles.entries_of(parsed)
+    bad_rows = parsed.where(C("reason").isNotNull()).select(*BAD_PAGE_COLUMNS, F.lit("_bad").alias("_kind"))
+    good = good.where(C("resourceType").isin(*SUPPORTED_TYPES)).withColumn("_kind", C("resourceType"))
+    with _staged(store, good.unionByName(bad_rows, allowMissingColumns=True), "search_pages") as staged:
+        yield staged.where(C("_kind") != "_bad"), staged.where(C("_kind") == "_bad").select(*BAD_PAGE_COLUMNS)
 
 
-def _drop_staging(store: Warehouse, path: str) -> None:
-    """Remove a staging folder this run created."""
-    jvm = store.spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+@contextmanager
+def staged_lines(store: Warehouse, lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Accepted export lines and those to set aside, parsed and staged."""
+    classified = ndjson.classify_lines(lines)
+    kind = F.coalesce(F.when(C("reason").isNull(), C("resourceType")), F.lit("_quarantine"))
+    rows = classified.select(
+        *ndjson.ARRIVAL, F.monotonically_increasing_id().alias("copy"), "reason", "resource", "resourceType", kind.alias("_kind"))
+    with _staged(store, rows, "export_lines") as staged:
+        yield staged.where(C("_kind") != "_quarantine"), staged.where(C("_kind") == "_quarantine").select(*ndjson.ARRIVAL, "reason")
+
+
+def staged_candidates(staged: DataFrame, spec: ResourceSpec, order: Sequence[str]) -> DataFrame:
+    """The rows of one type that a load may add; only the type's own staged files are read."""
+    return spec.candidates(bundles.typed(staged.where(C("_kind") == spec.resource_type), spec, order), keep=order)
 
 
 def _load_staged(store, staged: DataFrame, order, run_ts, status_of=lambda spec: "success", load_id=None) -> DataFrame:
     """Load each type from staged JSON resources (resourceType, resource and the order columns)."""
-    def candidates_of(spec):
-        return spec.candidates(bundles.typed(staged, spec, order), keep=order)
-
-    return load_logged(store, candidates_of, run_ts, order, status_of=status_of, load_id=load_id)
+    return load_logged(store, lambda spec: staged_candidates(staged, spec, order), run_ts, order, status_of=status_of, load_id=load_id)
 
 
 def partial_status(bad: dict[str, int]):
@@ -64,20 +88,10 @@ def ingest_search_pages(store: Warehouse, pages: DataFrame, run_ts: dt.datetime)
     rows this load appended.
     """
     store.create_tables()
-    parsed = bundles.parse_pages(pages)
-    # One parse, one staged write: good pages exploded to entries, bad pages as one row each.
-    good = bundles.entries_of(parsed)
-    bad_rows = parsed.where(C("reason").isNotNull()).select(*BAD_PAGE_COLUMNS, F.lit("_bad").alias("_kind"))
-    good = good.where(C("resourceType").isin(*SUPPORTED_TYPES)).withColumn("_kind", C("resourceType"))
-    path = _stage(store, good.unionByName(bad_rows, allowMissingColumns=True), "search_pages", "_kind")
-    try:
-        staged = store.spark.read.parquet(path)
-        bad = staged.where(C("_kind") == "_bad")
-        bad.select(*BAD_PAGE_COLUMNS).write.mode("append").parquet(os.path.join(store.root, "bad_pages"))
+    with staged_pages(store, pages) as (found, bad):
+        bad.write.mode("append").parquet(os.path.join(store.root, "bad_pages"))
         counts = {r["resource_type"]: r["count"] for r in bad.groupBy("resource_type").count().collect()}
-        return _load_staged(store, staged, PAGE_ORDER, run_ts, partial_status(counts))
-    finally:
-        _drop_staging(store, path)
+        return _load_staged(store, found, PAGE_ORDER, run_ts, partial_status(counts))
 
 
 def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -86,18 +100,9 @@ def ingest_export_lines(store: Warehouse, lines: DataFrame, run_ts: dt.datetime)
     Returns the run-log rows this load appended.
     """
     store.create_tables()
-    classified = ndjson.classify_lines(lines)
-    kind = F.coalesce(F.when(C("reason").isNull(), C("resourceType")), F.lit("_quarantine"))
-    staged = classified.select(
-        *ndjson.ARRIVAL, F.monotonically_increasing_id().alias("copy"), "reason", "resource", "resourceType", kind.alias("_kind"))
-    path = _stage(store, staged, "export_lines", "_kind")
-    try:
-        staged = store.spark.read.parquet(path)
-        staged.where(C("_kind") == "_quarantine").select(*ndjson.ARRIVAL, "reason").write.mode(
-            "append").parquet(os.path.join(store.root, "quarantine"))
-        return _load_staged(store, staged.where(C("_kind") != "_quarantine"), LINE_ORDER, run_ts)
-    finally:
-        _drop_staging(store, path)
+    with staged_lines(store, lines) as (accepted, rejected):
+        rejected.write.mode("append").parquet(os.path.join(store.root, "quarantine"))
+        return _load_staged(store, accepted, LINE_ORDER, run_ts)
 
 
 def _ingest_found(
@@ -112,12 +117,8 @@ def _ingest_found(
     breaks.write.mode("append").parquet(os.path.join(store.root, "broken_searches"))
     counts = {r["resource_type"]: r["count"] for r in breaks.groupBy("resource_type").count().collect()}
     found = found.where(C("resourceType").isin(*SUPPORTED_TYPES)).select(*SEARCH_ORDER, "resourceType", "resource")
-    path = _stage(store, found.withColumn("_kind", C("resourceType")), "searches", "_kind")
-    try:
-        staged = store.spark.read.schema(found.schema).parquet(path)
+    with _staged(store, found.withColumn("_kind", C("resourceType")), "searches") as staged:
         return _load_staged(store, staged, SEARCH_ORDER, run_ts, partial_status(counts), load_id)
-    finally:
-        _drop_staging(store, path)
 
 
 def ingest_searches(store: Warehouse, searches: DataFrame, responses: DataFrame, run_ts: dt.datetime) -> DataFrame:

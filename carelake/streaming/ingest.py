@@ -3,7 +3,9 @@
 Each stream reads a folder of landed Parquet files with a declared schema,
 ``trigger(availableNow=True)`` processes everything present and stops, and a
 checkpoint records read progress. ``foreachBatch`` loads a micro-batch into the
-store against everything stored so far.
+store against everything stored so far. That has a fixed cost and reads all stored
+ids, so a micro-batch takes as many waiting files as fit into ``BATCH_BYTES``, not
+one: many small files then cost little more than a few large ones.
 
 Replays are safe. Structured Streaming re-runs a micro-batch whose commit was
 not recorded (a stop during a write, a lost executor, a restart); every write
@@ -26,10 +28,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.plans import ingest
 from carelake.plans.merging import BatchMerger
 from carelake.plans.warehouse import Warehouse
 from carelake.resources import RESOURCES, ResourceSpec
-from carelake.sources import bundles, ndjson
 
 C = F.col
 UTC = dt.timezone.utc
@@ -42,6 +44,8 @@ STATS_SCHEMA = (
     "resource string, records_extracted bigint, records_loaded bigint, bad_pages bigint, "
     "load_id string"
 )
+# Files of a micro-batch, in bytes as they are stored. A larger file has its own micro-batch.
+BATCH_BYTES = 256 << 20
 # Hook called with the table after a micro-batch's store rows are written.
 AfterWrite = Callable[[str], None]
 
@@ -50,6 +54,12 @@ def _now() -> dt.datetime:
     return dt.datetime.now(UTC)
 
 
+def _landed_files(spark: SparkSession, schema, path: str, max_files: int | None) -> DataFrame:
+    """A stream of landed files, the earliest first; a micro-batch is limited by bytes unless a number of files is given."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
 def _run(stream: DataFrame, load_batch: Callable[[DataFrame, str], None], checkpoint: str, store: Warehouse, tables: Sequence[str]) -> None:
     """Run ``load_batch`` on each micro-batch with an id that only a replay of the batch repeats.
 
@@ -84,7 +94,7 @@ def stream_resources(
     landing: Mapping[str, str],
     store: Warehouse,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     clock: Callable[[], dt.datetime] = _now,
     after_write: AfterWrite | None = None,
 ) -> DataFrame:
@@ -107,11 +117,7 @@ def stream_resources(
                 after_write(spec.name)
             _log(store, [(ts.replace(microsecond=0), spec.name, *done, "success")])
 
-        reader = (
-            spark.readStream.schema(spec.landing_schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing[spec.name])
-        )
+        reader = _landed_files(spark, spec.landing_schema, landing[spec.name], max_files_per_trigger)
         _run(reader, load_batch, os.path.join(checkpoint, spec.name), store, [store.path(spec.name), store.lineage_path(spec.name)])
     return stored_lineage(store, [spec for spec in RESOURCES if spec.name in landing])
 
@@ -145,12 +151,11 @@ def stream_stats(store: Warehouse) -> DataFrame:
     )
 
 
-def _load_types(store, resources: DataFrame, order, batch_id, ts, bad) -> None:
+def _load_types(store, staged: DataFrame, order, batch_id, ts, bad) -> None:
     """Load each type of a parsed micro-batch; record per-type counts for the batch."""
     rows = []
     for spec in RESOURCES:
-        cands = spec.candidates(bundles.typed(resources, spec, order), keep=order)
-        done = store.load(spec, cands, load_id=batch_id, run_ts=ts, order=order)
+        done = store.load(spec, ingest.staged_candidates(staged, spec, order), load_id=batch_id, run_ts=ts, order=order)
         rows.append((spec.name, *done, bad.get(spec.resource_type, 0)))
     _write_stats(store, rows, batch_id)
     _log(store, [(ts.replace(microsecond=0), r[0], r[1], r[2], "success") for r in rows])
@@ -161,7 +166,7 @@ def stream_search_pages(
     pages_dir: str,
     store: Warehouse,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     clock: Callable[[], dt.datetime] = _now,
 ) -> DataFrame:
     """Load search pages as their files arrive; same final store as the batch load.
@@ -173,21 +178,12 @@ def stream_search_pages(
 
     def load_batch(batch: DataFrame, batch_id: str) -> None:
         ts = clock()
-        parsed = bundles.parse_pages(batch).drop("body").checkpoint()  # each page is parsed once
-        bad_df = parsed.where(C("reason").isNotNull())
-        store._overwrite_partition(
-            bad_df.select("page_seq", "search_id", "resource_type", "page_no", "http_status", "reason")
-            .withColumn("load_id", F.lit(batch_id)),
-            os.path.join(store.root, "bad_pages"),
-        )
-        bad = {r[0]: r[1] for r in bad_df.groupBy("resource_type").count().collect()}
-        _load_types(store, bundles.entries_of(parsed), ("page_seq", "entry_pos"), batch_id, ts, bad)
+        with ingest.staged_pages(store, batch) as (found, bad_pages):
+            store._overwrite_partition(bad_pages.withColumn("load_id", F.lit(batch_id)), store.path("bad_pages"))
+            bad = {r[0]: r[1] for r in bad_pages.groupBy("resource_type").count().collect()}
+            _load_types(store, found, ingest.PAGE_ORDER, batch_id, ts, bad)
 
-    reader = (
-        spark.readStream.schema(SEARCH_PAGES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(pages_dir)
-    )
+    reader = _landed_files(spark, SEARCH_PAGES_SCHEMA, pages_dir, max_files_per_trigger)
     _run(reader, load_batch, os.path.join(checkpoint, "search_pages"), store, _written(store, "bad_pages"))
     totals = stream_stats(store)
     status = F.when(C("bad_pages") == 0, F.lit("success")).otherwise(
@@ -201,7 +197,7 @@ def stream_export_lines(
     lines_dir: str,
     store: Warehouse,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     clock: Callable[[], dt.datetime] = _now,
 ) -> DataFrame:
     """Load bulk-export lines as their files arrive; quarantine the rest per micro-batch.
@@ -212,19 +208,11 @@ def stream_export_lines(
 
     def load_batch(batch: DataFrame, batch_id: str) -> None:
         ts = clock()
-        classified = ndjson.classify_lines(batch).drop("line").withColumn("copy", F.monotonically_increasing_id())
-        classified = classified.checkpoint()  # each line is parsed once
-        store._overwrite_partition(
-            classified.where(C("reason").isNotNull()).select(*ndjson.ARRIVAL, "reason").withColumn("load_id", F.lit(batch_id)),
-            os.path.join(store.root, "quarantine"),
-        )
-        _load_types(store, classified.where(C("reason").isNull()), (*ndjson.ARRIVAL, "copy"), batch_id, ts, {})
+        with ingest.staged_lines(store, batch) as (accepted, rejected):
+            store._overwrite_partition(rejected.withColumn("load_id", F.lit(batch_id)), store.path("quarantine"))
+            _load_types(store, accepted, ingest.LINE_ORDER, batch_id, ts, {})
 
-    reader = (
-        spark.readStream.schema(EXPORT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(lines_dir)
-    )
+    reader = _landed_files(spark, EXPORT_LINES_SCHEMA, lines_dir, max_files_per_trigger)
     _run(reader, load_batch, os.path.join(checkpoint, "export_lines"), store, _written(store, "quarantine"))
     return stream_stats(store).select("resource", "records_extracted", "records_loaded")
 

@@ -17,8 +17,10 @@ from carelake.plans import jobs
 from carelake.plans.ingest import update_from_server
 from carelake.plans.merging import BatchMerger, Folders, covered
 from carelake.plans.warehouse import Warehouse
+from carelake.resources import PATIENTS
 from carelake.sources import ndjson
 from carelake.sources.fhir_server import with_transport
+from carelake.streaming import ingest as streaming
 from compare import data_dir
 
 T1 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -94,6 +96,19 @@ def test_merging_loses_and_doubles_nothing(spark, workdir, monkeypatch, stop):
     assert visible == {"q-0_8", "q-9", "q-10"}
 
 
+@pytest.mark.parametrize(("max_files", "batches"), [(None, 1), (2, 3)])
+def test_small_files_share_a_micro_batch(spark, workdir, max_files, batches):
+    """Patients 0 to 4 arrive one file each, with patient "again" in all of them."""
+    for i in range(5):
+        rows = [(json.dumps({"resourceType": "Patient", "id": x, "record_seq": 2 * i + j}),) for j, x in enumerate([str(i), "again"])]
+        parsed = spark.createDataFrame(rows, "text string").select(F.from_json("text", PATIENTS.landing_schema).alias("r")).select("r.*")
+        parsed.coalesce(1).write.mode("append").parquet(f"{workdir}/landed")
+    store = Warehouse(spark, f"{workdir}/store")
+    got = streaming.stream_resources(spark, {"patients": f"{workdir}/landed"}, store, f"{workdir}/checkpoint", max_files)
+    assert {r.record_id: r.record_seq for r in got.collect()} == {"again": 1} | {str(i): 2 * i for i in range(5)}
+    assert store.runs().count() == batches
+
+
 def test_column_profile(spark):
     rows = [("a", 0.0, 1), ("A", -0.0, 1), ("  ", None, 2), ("", 1.5, None), (None, 1.5, None), ("a", 2.0, 3)]
     table = spark.createDataFrame(rows, "text string, number double, whole int")
