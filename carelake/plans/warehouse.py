@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from carelake import schemas
 from carelake.operators.dedup import Arrivals, first_arrivals
 from carelake.plans.merging import Folders, covered
+from carelake.plans.scratch import saved
 from carelake.resources import ResourceSpec
 
 C = F.col
@@ -190,10 +191,9 @@ class Warehouse:
             }
         )
         if with_lineage:
-            # A micro-batch is small. Checkpoint it to the shared folder so both
-            # writes use the same rows; a cache would be invalidated by the first
-            # write, which changes the store the plan reads.
-            new = new.checkpoint(eager=True)
+            # Written to the shared folder first, so both writes use the same rows; a cache
+            # would be invalidated by the first write, which changes the store the plan reads.
+            new = saved(new, "new-rows")
             count = self._write_rows(spec, new, load_id)
             lineage = new.select(
                 C(spec.key).alias("record_id"), C(order[0]).alias("record_seq"), "load_id"
