@@ -106,3 +106,11 @@ def test_odd_endings_and_infinite_values(spark):
     assert _apply(spark, ["caf\u00c3\u00a9\u2028", "x\u2029"], fix_encoding) == ["caf\u00c3\u00a9\u2028", "x\u2029"]
     inf = float("inf")
     assert _apply(spark, [inf, -inf, None, 1.25], lambda c: round_half_up(c, 1), "double") == [inf, -inf, None, 1.3]
+
+
+def test_rules_search_a_text_once(spark):
+    rows = spark.createDataFrame([("2024-3-5", " 1.5 ")], "day string, number string")
+    found = rows.select(normalize_date(F.col("day")).alias("day"), safe_float(F.col("number")).alias("number"))
+    assert tuple(found.first()) == ("2024-03-05", 1.5)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 2 and "RLIKE" not in plan
