@@ -15,7 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,23 +44,29 @@ class Tokenizers:
     """A byte-level BPE tokenizer (a) and a SentencePiece BPE model (b), with the bytes of all their tokens."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
+        self.byte_level = byte_level
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         # Byte-level vocabularies write printable bytes as themselves and the rest as the characters from 256 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         rest = [x for x in range(256) if x not in printable]
         byte = {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(rest)}
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
+        described = json.loads(byte_level)
+        merged, added = described["model"]["vocab"], {x["content"]: x["id"] for x in described.get("added_tokens") or []}
+        self.a_bytes = [b""] * (max([*merged.values(), *added.values()]) + 1)
+        for token, i in (added | merged).items():
             self.a_bytes[i] = bytes(byte[c] for c in token)
         # Ids follow the order of merges, which is all that the faster encoder needs to know.
-        merged = json.loads(byte_level)["model"]["vocab"].values()
-        self.fast_a = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks={self.a_bytes[i]: i for i in merged}, special_tokens={})
+        self.fast_a = tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks={self.a_bytes[i]: i for i in merged.values()}, special_tokens={})
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
 
+    @cached_property
+    def a(self) -> Tokenizer:
+        """The slower encoder, which few texts need: it takes memory in each worker that loads it."""
+        loaded = Tokenizer.from_str(self.byte_level)
+        loaded.encode_special_tokens = True
+        return loaded
+
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()

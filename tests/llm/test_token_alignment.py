@@ -97,3 +97,11 @@ def test_both_encoders_agree(models):
 def test_empty_table(spark, models):
     aligned = alignment.align(spark.createDataFrame([], SCHEMA), *models)
     assert aligned.count() == alignment.count_links(aligned).count() == 0
+
+
+def test_the_slower_encoder_is_loaded_for_very_long_words_only(models):
+    known = alignment.Tokenizers(*models)
+    list(known.encode([b" a few words", b" <|endoftext|>"]))
+    assert "a" not in vars(known)
+    assert [same for same, _, _ in known.encode([b" " + b"x" * 6000])] == [True]
+    assert "a" in vars(known)
