@@ -31,7 +31,9 @@ def single_object(text: Column) -> Column:
     """
     end = F.xxhash64(text).cast("string")
     items = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
-    return F.when((F.size(items) == 2) & (F.get(items, 1) == end) & F.get(items, 0).startswith("{"), F.get(items, 0))
+    # An array around the items lets several conditions use them, while the text is parsed once.
+    one = lambda x: F.when((F.size(x) == 2) & (F.get(x, 1) == end) & F.get(x, 0).startswith("{"), F.get(x, 0))
+    return F.get(F.transform(F.array(items), one), 0)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -64,9 +66,13 @@ def entries_of(parsed: DataFrame, keep: Sequence[str] = ("page_seq",)) -> DataFr
 
 
 def typed(resources: DataFrame, spec: ResourceSpec, keep: Sequence[str]) -> DataFrame:
-    """Rows of one type with the type's declared fields, parsed from the ``resource`` text."""
+    """Rows of one type with the type's declared fields, parsed from the ``resource`` text.
+
+    The type itself is known, so a filter by it does not parse the text again.
+    """
     rows = resources.where(C("resourceType") == F.lit(spec.resource_type))
-    return rows.select(*keep, F.from_json("resource", spec.fields_ddl, STRICT_JSON_OPTIONS).alias("r")).select(*keep, "r.*")
+    parsed = rows.select(*keep, "resourceType", F.from_json("resource", spec.fields_ddl, STRICT_JSON_OPTIONS).alias("r"))
+    return parsed.select(*keep, "r.*", C("resourceType").alias("_type")).drop("resourceType").withColumnRenamed("_type", "resourceType")
 
 
 def bundle_scan(pages: DataFrame) -> DataFrame:

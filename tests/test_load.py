@@ -203,3 +203,12 @@ def test_quarantine_and_accepted_lines_partition_the_input(spark, scale):
     lines = spark.read.parquet(f"{base}/export_lines.parquet")
     n = lines.count()
     assert ndjson.quarantine(lines).count() + ndjson.resource_type_scan(lines).count() == n
+
+
+def test_json_text_is_parsed_once(spark):
+    rows = spark.range(1).selectExpr("'{\"resourceType\":\"Patient\",\"id\":\"7\"}' || repeat(' ', cast(id AS int)) AS resource", "repeat('Patient', cast(id + 1 AS int)) AS resourceType")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(rows.select(bundles.single_object(F.col("resource")).alias("one"))).count("from_json(") == 1
+    typed = PATIENTS.of_type(bundles.typed(rows, PATIENTS, ()))
+    assert [(r.id, r.resourceType) for r in typed.collect()] == [("7", "Patient")]
+    assert not [line for line in plan(typed).splitlines() if "Filter" in line and "from_json(" in line]
