@@ -114,7 +114,7 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     byte_level = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     aligned = token_alignment.align(table(spark, folder, "documents"), byte_level, Path(piece_model()).read_bytes())
     digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
-    size = F.size("links").cast("long")
+    size = (F.octet_length("links") / 8).cast("long")
     rows = aligned.select("_row", "doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), digest.alias("groups_sha256"))
     return rows.join(token_alignment.count_links(aligned), "_row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,21 @@ def map_texts(df: DataFrame, fn: Callable[..., list], columns: str, inputs: int
     return df.mapInArrow(run, schema)
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, most: int) -> Iterator[None]:
+    """Queries that run in this block hand their Python workers at most so many rows at a time.
+
+    Both sides hold a batch as a whole, so fewer rows take less memory where rows are long or results large.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(most, int(before)) if int(before) > 0 else most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def saved(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write df as Parquet into the cluster's shared checkpoint folder and read it back.
 

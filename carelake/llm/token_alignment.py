@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from carelake.llm.texts import map_texts, saved
+from carelake.llm.texts import map_texts, rows_at_once, saved
 
 # No token of either kind crosses a place before a single space, and tokens on each side don't depend on the other.
 WORD_START = re.compile(rb"(?<=[!-~]) (?=[!-~])")
 FRAGMENTS_JOINED = 16  # by one task, in one step of the tree
 TEXT_BYTES = 1 << 20  # encoded at once
-GROUPED = "n_a long, n_b long, groups string, links array<long>"
+BATCH_ROWS = 256  # that a Python worker gets at a time; ids and groups take several times the memory of their texts
+GROUPED = "n_a long, n_b long, groups string, links binary"
 # How byte-level BPE splits a text before it merges bytes.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The faster of two encoders needs time by the square of a part's length, so texts with very long parts go to the other.
@@ -151,6 +152,17 @@ def from_table(table: pa.Table) -> list[Fragment]:
     return [Fragment(w, *(c[i].values.to_numpy() for c in columns)) for i, w in enumerate(table["whole"].to_pylist())]
 
 
+def packed(links: np.ndarray) -> bytes:
+    """Links as bytes: the first byte of each, then the second of each, and so on. Most are zero and take no room once compressed."""
+    return links.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The links of all rows in one array, and the number of each row."""
+    rows = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for x in column.to_pylist()]
+    return np.concatenate([np.zeros(0, np.int64), *rows]), np.array([len(x) for x in rows], np.int64)
+
+
 def grouped(parts: list[Fragment]) -> list[pa.Array]:
     """For whole texts: n_a, n_b, groups and links."""
     found = [p if p.whole and len(p.a_cuts) else Fragment(False, *[np.zeros(0, np.int32)] * 4) for p in parts]
@@ -158,7 +170,7 @@ def grouped(parts: list[Fragment]) -> list[pa.Array]:
     rows = np.cumsum([0] + [len(p.a_cuts) for p in found])
     links = every.a[every.a_cuts - 1].astype(np.int64) << 32 | every.b[every.b_cuts - 1]
     return [pa.array([len(p.a) for p in found], pa.int64()), pa.array([len(p.b) for p in found], pa.int64()),
-            pa.array(written(every, rows), pa.string()), pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(links))]
+            pa.array(written(every, rows), pa.string()), pa.array([packed(links[s:e]) for s, e in zip(rows[:-1], rows[1:])], pa.binary())]
 
 
 def written(fragment: Fragment, rows: np.ndarray) -> list[str]:
@@ -211,7 +223,8 @@ def align(
     byte_level is the JSON of a byte-level BPE tokenizer and gets the text with a space before it; pieces is a
     SentencePiece BPE model, which adds that space itself. A null or empty text, and one whose bytes a tokenizer
     changes, has no tokens. Every row gives one, repeated ones too; other columns are not carried. The result is
-    stored. It also has _row, a number for each row, and links, the pairs of ids that end together, as a * 2**32 + b.
+    stored. It also has _row, a number for each row, and links, the pairs of ids that end together, as a * 2**32 + b
+    in 8 bytes each (see packed).
     """
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     long = F.octet_length("text") > range_bytes
@@ -230,7 +243,8 @@ def align(
     id_type = rows.schema["_id"].dataType.simpleString()
     short = map_texts(rows.where(~long), encode, GROUPED, max_bytes=TEXT_BYTES)
     rest = long_text_fragments(rows.where(long), byte_level, pieces, range_bytes).mapInArrow(group, f"_row long, _id {id_type}, {GROUPED}")
-    return saved(short.unionByName(rest).withColumnRenamed("_id", id_column), "aligned-tokens")
+    with rows_at_once(documents.sparkSession, BATCH_ROWS):
+        return saved(short.unionByName(rest).withColumnRenamed("_id", id_column), "aligned-tokens", "zstd")
 
 
 def count_links(aligned: DataFrame, block_rows: int = 1024, long_row: int = 20_000) -> DataFrame:
@@ -242,20 +256,21 @@ def count_links(aligned: DataFrame, block_rows: int = 1024, long_row: int = 20_0
     gets back only the counts of the pairs it has. So neither the table of all pairs nor all links of a frequent pair
     meet in one task.
     """
-    block = F.when(F.size("links") > long_row, -1 - F.col("_row")).otherwise(F.floor(F.col("_row") / block_rows))
+    block = F.when(F.octet_length("links") > 8 * long_row, -1 - F.col("_row")).otherwise(F.floor(F.col("_row") / block_rows))
     blocks = aligned.select(block.alias("block"), "_row", "links")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner = np.repeat(batch.column(0).to_numpy(), np.diff(batch.column(1).offsets))
-            link = batch.column(1).flatten().to_numpy()
+            link, sizes = unpacked(batch.column(1))
+            owner = np.repeat(batch.column(0).to_numpy(), sizes)
             order = np.lexsort((link, owner))
             owner, link = owner[order], link[order]
             first = np.flatnonzero(np.append(len(link) > 0, (np.diff(owner) != 0) | (np.diff(link) != 0)))
             n = np.diff(np.append(first, len(link)))
             yield pa.RecordBatch.from_arrays([pa.array(owner[first]), pa.array(link[first]), pa.array(n)], names=["block", "pair", "n"])
 
-    held = saved(blocks.drop("_row").mapInArrow(pairs, "block long, pair long, n long"), "linked-pairs")
+    with rows_at_once(aligned.sparkSession, 4 * block_rows):
+        held = saved(blocks.drop("_row").mapInArrow(pairs, "block long, pair long, n long"), "linked-pairs", "zstd")
     totals = held.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("b", F.col("pair").bitwiseAND(2**32 - 1))
     best = totals.groupBy("b").agg(F.max("n").alias("most"))
     counts = totals.join(best, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -263,9 +278,9 @@ def count_links(aligned: DataFrame, block_rows: int = 1024, long_row: int = 20_0
 
     def look_up(rows: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("pair")
-        links = rows["links"].combine_chunks()
-        at = np.searchsorted(known["pair"].to_numpy(), links.flatten().to_numpy())
-        ends = np.append(0, np.cumsum(np.diff(links.offsets)))
+        links, sizes = unpacked(rows["links"])
+        at = np.searchsorted(known["pair"].to_numpy(), links)
+        ends = np.append(0, np.cumsum(sizes))
         n, is_best = (np.append(0, np.cumsum(known[c].to_numpy().astype(np.int64)[at])) for c in ("n", "best"))
         return pa.table({"_row": rows["_row"], "count_sum": np.diff(n[ends]), "n_best": np.diff(is_best[ends])})
 

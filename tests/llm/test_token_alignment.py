@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelake.llm import token_alignment as alignment
@@ -105,3 +107,25 @@ def test_the_slower_encoder_is_loaded_for_very_long_words_only(models):
     assert "a" not in vars(known)
     assert [same for same, _, _ in known.encode([b" " + b"x" * 6000])] == [True]
     assert "a" in vars(known)
+
+
+def test_workers_get_few_rows_at_a_time(spark, models, monkeypatch):
+    sizes, setting = [], "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, write = spark.conf.get(setting), alignment.saved
+
+    def noted(df, *how):
+        sizes.append(int(spark.conf.get(setting)))
+        return write(df, *how)
+
+    monkeypatch.setattr(alignment, "saved", noted)
+    rows = spark.range(600).selectExpr("id doc_id", "repeat('some words ', 20) text")
+    assert alignment.align(rows, *models).count() == 600
+    assert sizes[-1] == alignment.BATCH_ROWS < int(before) == int(spark.conf.get(setting))
+
+
+def test_links_are_packed_without_loss():
+    rows = [np.array(x, np.int64) for x in ([], [5 << 32 | 7, (2**31 - 1) << 32 | 2**31 - 1], [1])]
+    links, sizes = alignment.unpacked(pa.array([alignment.packed(x) for x in rows], pa.binary()))
+    assert links.tolist() == [y for x in rows for y in x.tolist()] and sizes.tolist() == [0, 2, 1]
+    many = alignment.packed(np.random.default_rng(3).integers(0, 30_000, 2000) * (2**32 + 1))
+    assert len(pa.compress(many, "lz4", asbytes=True)) < 0.6 * len(many)
