@@ -44,12 +44,10 @@ def _staged(store: Warehouse, df: DataFrame, name: str) -> Iterator[DataFrame]:
 @contextmanager
 def staged_pages(store: Warehouse, pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The resources of supported types on good search pages, and the bad pages, parsed and staged."""
-    parsed = bundles.parse_pages(pages)
-    # One staged write: good pages exploded to entries, bad pages as one row each.
-    good = bundles.entries_of(parsed)
-    bad_rows = parsed.where(C("reason").isNotNull()).select(*BAD_PAGE_COLUMNS, F.lit("_bad").alias("_kind"))
-    good = good.where(C("resourceType").isin(*SUPPORTED_TYPES)).withColumn("_kind", C("resourceType"))
-    with _staged(store, good.unionByName(bad_rows, allowMissingColumns=True), "search_pages") as staged:
+    rows = bundles.page_rows(bundles.parse_pages(pages), BAD_PAGE_COLUMNS)
+    found = C("resource").startswith("{") & C("resourceType").isin(*SUPPORTED_TYPES)
+    rows = rows.withColumn("_kind", F.when(C("reason").isNotNull(), F.lit("_bad")).when(found, C("resourceType"))).where(C("_kind").isNotNull())
+    with _staged(store, rows, "search_pages") as staged:
         yield staged.where(C("_kind") != "_bad"), staged.where(C("_kind") == "_bad").select(*BAD_PAGE_COLUMNS)
 
 

@@ -52,17 +52,21 @@ def bad_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).where(C("reason").isNotNull()).select(*PAGE_COLUMNS, "reason")
 
 
-def entries_of(parsed: DataFrame, keep: Sequence[str] = ("page_seq",)) -> DataFrame:
-    """One row per entry with a resource, from the good pages that ``parse_pages`` gives.
+def page_rows(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per entry of the pages that ``parse_pages`` gives; a bad page, or one without entries, has one row without a resource.
 
-    Columns: ``keep``, entry_pos, resource (JSON text), resourceType, id. A page fetched
-    twice yields its entries twice.
+    Columns: ``keep``, entry_pos, resource (JSON text), resourceType, id. The text of each page and entry is parsed
+    once: filters on columns that come out of an explode do not repeat the work that made them.
     """
-    entries = parsed.where(C("reason").isNull()).select(*keep, F.posexplode(C("bundle.entry")).alias("entry_pos", "e"))
-    resource = F.from_json("e", "resource string", STRICT_JSON_OPTIONS).getField("resource")
-    found = entries.select(*keep, C("entry_pos").cast("int").alias("entry_pos"), resource.alias("resource"))
-    return found.where(C("resource").startswith("{")).select(
-        "*", F.from_json("resource", HEAD_FIELDS, STRICT_JSON_OPTIONS).alias("h")).select(*found.columns, "h.*")
+    resources = F.transform("bundle.entry", lambda e: F.from_json(e, "resource string", STRICT_JSON_OPTIONS).getField("resource"))
+    found = F.transform(resources, lambda r: F.struct(r.alias("resource"), F.from_json(r, HEAD_FIELDS, STRICT_JSON_OPTIONS).alias("h")))
+    rows = parsed.select(*keep, F.posexplode_outer(F.when(C("reason").isNull(), found)).alias("entry_pos", "e"))
+    return rows.select(*keep, "entry_pos", "e.resource", "e.h.*")
+
+
+def entries_of(parsed: DataFrame, keep: Sequence[str] = ("page_seq",)) -> DataFrame:
+    """The rows of ``page_rows`` that carry a resource. A page fetched twice yields its entries twice."""
+    return page_rows(parsed, keep).where(C("resource").startswith("{"))
 
 
 def typed(resources: DataFrame, spec: ResourceSpec, keep: Sequence[str]) -> DataFrame:

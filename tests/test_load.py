@@ -212,3 +212,17 @@ def test_json_text_is_parsed_once(spark):
     typed = PATIENTS.of_type(bundles.typed(rows, PATIENTS, ()))
     assert [(r.id, r.resourceType) for r in typed.collect()] == [("7", "Patient")]
     assert not [line for line in plan(typed).splitlines() if "Filter" in line and "from_json(" in line]
+
+
+def test_search_pages_are_read_and_parsed_once(spark, workdir, monkeypatch):
+    from carelake.plans import ingest
+
+    entries = [{"resource": {"resourceType": "Patient", "id": "1"}}, {"resource": {"resourceType": "Device", "id": "2"}}, {"search": {}}]
+    bodies = [json.dumps({"entry": entries}), "{}", json.dumps({"entry": []}), "no page"]
+    pages = spark.createDataFrame([(i, f"s{i}", "Patient", 0, 200, b) for i, b in enumerate(bodies)], "page_seq long, search_id string, resource_type string, page_no int, http_status int, body string")
+    plans, staged = [], ingest._staged
+    monkeypatch.setattr(ingest, "_staged", lambda store, df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or staged(store, df, name))
+    with ingest.staged_pages(Warehouse(spark, workdir), pages) as (found, bad):
+        assert [(r.page_seq, r.entry_pos, r.resourceType, r.id) for r in found.collect()] == [(0, 0, "Patient", "1")]
+        assert [(r.page_seq, r.reason) for r in bad.collect()] == [(3, "unparseable")]
+    assert plans[0].count("LogicalRDD") == 1 and not [x for x in plans[0].splitlines() if "Filter" in x and "from_json(" in x]
