@@ -112,10 +112,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document, with a digest of the groups."""
     byte_level = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
-    aligned = token_alignment.align(table(spark, folder, "documents"), byte_level, Path(piece_model()).read_bytes())
     digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    aligned = token_alignment.align(table(spark, folder, "documents"), byte_level, Path(piece_model()).read_bytes(), groups=digest)
     size = (F.octet_length("links") / 8).cast("long")
-    rows = aligned.select("_row", "doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), digest.alias("groups_sha256"))
+    rows = aligned.select("_row", "doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), F.col("groups").alias("groups_sha256"))
     return rows.join(token_alignment.count_links(aligned), "_row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 

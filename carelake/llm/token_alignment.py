@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -153,13 +153,16 @@ def from_table(table: pa.Table) -> list[Fragment]:
 
 
 def packed(links: np.ndarray) -> bytes:
-    """Links as bytes: the first byte of each, then the second of each, and so on. Most are zero and take no room once compressed."""
-    return links.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Links as bytes, 8 for each: in ascending order, each less the one before it, first the lowest bytes of all, then the next.
+
+    Counting needs no order, and links of one text differ little once sorted. So most bytes are zero and take no room once compressed.
+    """
+    return np.diff(np.sort(links), prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all rows in one array, and the number of each row."""
-    rows = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for x in column.to_pylist()]
+    """The links of all rows in one array, ascending in each row, and the number of each row."""
+    rows = [np.cumsum(np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.int64)) for x in column.to_pylist()]
     return np.concatenate([np.zeros(0, np.int64), *rows]), np.array([len(x) for x in rows], np.int64)
 
 
@@ -216,6 +219,7 @@ def long_text_fragments(documents: DataFrame, byte_level: str, pieces: bytes, ra
 
 def align(
     documents: DataFrame, byte_level: str, pieces: bytes, id_column: str = "doc_id", text_column: str = "text", range_bytes: int = 1 << 17,
+    groups: Column | None = None,
 ) -> DataFrame:
     """Per document: its id, n_a, n_b and groups, the ids of both tokenizers between common ends.
 
@@ -225,6 +229,8 @@ def align(
     changes, has no tokens. Every row gives one, repeated ones too; other columns are not carried. The result is
     stored. It also has _row, a number for each row, and links, the pairs of ids that end together, as a * 2**32 + b
     in 8 bytes each (see packed).
+    Written groups take more room than their texts. Whoever needs only something made from them, such as a digest, gives
+    it as groups, an expression over the column groups, which is then stored in its place.
     """
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), F.col(id_column).alias("_id"), F.coalesce(text_column, F.lit("")).alias("text"))
     long = F.octet_length("text") > range_bytes
@@ -244,7 +250,8 @@ def align(
     short = map_texts(rows.where(~long), encode, GROUPED, max_bytes=TEXT_BYTES)
     rest = long_text_fragments(rows.where(long), byte_level, pieces, range_bytes).mapInArrow(group, f"_row long, _id {id_type}, {GROUPED}")
     with rows_at_once(documents.sparkSession, BATCH_ROWS):
-        return saved(short.unionByName(rest).withColumnRenamed("_id", id_column), "aligned-tokens", "zstd")
+        aligned = short.unionByName(rest).withColumnRenamed("_id", id_column)
+        return saved(aligned if groups is None else aligned.withColumn("groups", groups), "aligned-tokens", "zstd")
 
 
 def count_links(aligned: DataFrame, block_rows: int = 1024, long_row: int = 20_000) -> DataFrame:

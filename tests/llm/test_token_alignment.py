@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm import token_alignment as alignment
 
@@ -129,3 +130,23 @@ def test_links_are_packed_without_loss():
     assert links.tolist() == [y for x in rows for y in x.tolist()] and sizes.tolist() == [0, 2, 1]
     many = alignment.packed(np.random.default_rng(3).integers(0, 30_000, 2000) * (2**32 + 1))
     assert len(pa.compress(many, "lz4", asbytes=True)) < 0.6 * len(many)
+
+
+def test_links_in_any_order_take_little_room():
+    r = np.random.default_rng(4)
+    links = r.integers(0, 50_000, 300)[r.zipf(1.3, 3000) % 300] << 32 | r.integers(0, 30_000, 3000) % 7
+    made = alignment.packed(links)
+    assert len(pa.compress(made, "lz4", asbytes=True)) < 0.2 * len(made)
+    assert alignment.unpacked(pa.array([made], pa.binary()))[0].tolist() == sorted(links.tolist())
+
+
+def test_a_digest_is_stored_in_place_of_groups(spark, models, monkeypatch):
+    stored, write = [], alignment.saved
+    monkeypatch.setattr(alignment, "saved", lambda df, *how: stored.append(write(df, *how)) or stored[-1])
+    rows = spark.createDataFrame([(1, "some words"), (2, None), (3, "other words " * 200)], "doc_id long, text string")
+    digest = F.sha2(F.col("groups").cast("binary"), 256)
+    want = {r.doc_id: r.digest for r in alignment.align(rows, *models, range_bytes=500).select("doc_id", digest.alias("digest")).collect()}
+    got = alignment.align(rows, *models, range_bytes=500, groups=digest)
+    assert {r.doc_id: r.groups for r in got.collect()} == want
+    assert {r.doc_id: r.groups for r in stored[-1].collect()} == want
+    assert alignment.count_links(got).count() == 3
